@@ -7,8 +7,6 @@ on result rows only (see their docstrings).
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,24 +88,40 @@ def two_decimals(c: str | Column) -> Column:
     return F.format_string("%.2f", col(c))
 
 
-def _six_decimals_batch(values: pd.Series) -> pd.Series:
-    out = np.char.mod("%.6f", values.to_numpy(dtype="float64", na_value=np.nan))
-    result = pd.Series(out, index=values.index, dtype=object)
-    result[values.isna()] = None
-    return result
+def _exact_decimal_udfs():
+    """Build the two formatting UDFs.
 
+    Their bodies are defined inside this function so they are shipped to
+    executors by value and only need numpy and pandas there, not this package.
+    """
+
+    def six_decimals_batch(values):
+        import numpy as np
+        import pandas as pd
+
+        arr = values.to_numpy(dtype="float64", na_value=np.nan)
+        out = pd.Series(np.char.mod("%.6f", arr), index=values.index, dtype=object)
+        out[values.isna()] = None
+        return out
+
+    def shortest_batch(values):
+        import numpy as np
+        import pandas as pd
+
+        arr = values.to_numpy(dtype="float64", na_value=np.nan)
+        out = [
+            None if np.isnan(v) else np.format_float_positional(v, unique=True, trim="0")
+            for v in arr
+        ]
+        return pd.Series(out, index=values.index, dtype=object)
 
-def _shortest_batch(values: pd.Series) -> pd.Series:
-    arr = values.to_numpy(dtype="float64", na_value=np.nan)
-    out = [
-        None if np.isnan(v) else np.format_float_positional(v, unique=True, trim="0")
-        for v in arr
-    ]
-    return pd.Series(out, index=values.index, dtype=object)
+    return (
+        F.pandas_udf(six_decimals_batch, T.StringType()),
+        F.pandas_udf(shortest_batch, T.StringType()),
+    )
 
 
-_six_decimals_udf = F.pandas_udf(_six_decimals_batch, T.StringType())
-_shortest_udf = F.pandas_udf(_shortest_batch, T.StringType())
+_six_decimals_udf, _shortest_udf = _exact_decimal_udfs()
 
 
 def six_decimals(c: str | Column) -> Column:
