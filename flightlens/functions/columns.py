@@ -54,7 +54,7 @@ def parsed_int(text: str | Column) -> Column:
 
 def parsed_date(text: str | Column) -> Column:
     """A valid yyyy-mm-dd date parsed from text, else NULL."""
-    return F.try_to_date(col(text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(col(text), "yyyy-MM-dd")
 
 
 def dep_hour(dep_time: str | Column = "dep_time") -> Column:

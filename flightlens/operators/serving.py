@@ -20,6 +20,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def committed_subfolders(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Names of the subfolders of ``root`` matching ``pattern`` that hold a
+    committed Spark write (a ``_SUCCESS`` marker), listed on the driver
+    through the Hadoop file system of the path, so any store Spark writes to
+    works."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}/_SUCCESS"))
+    return sorted(status.getPath().getParent().getName() for status in (found or []))
+
+
+def list_subfolders(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Paths of the subfolders of ``root`` matching ``pattern`` (any depth
+    the pattern names), listed through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}"))
+    return sorted(str(status.getPath()) for status in (found or []) if status.isDirectory())
+
+
 def upsert(current: DataFrame, fresh: DataFrame, keys: Sequence[str] = ("col_id",)) -> DataFrame:
     """``current`` with every item of ``fresh`` put by key.
 
@@ -44,16 +72,8 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Committed versions, ascending."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(conf)
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*/_SUCCESS"))
-        out = []
-        for status in found or []:
-            name = status.getPath().getParent().getName()
-            out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        names = committed_subfolders(self.spark, self.root, "v=*")
+        return sorted(int(name.split("=", 1)[1]) for name in names)
 
     def latest(self, below: int | None = None) -> int | None:
         """The newest committed version (below ``below`` when given)."""
