@@ -212,14 +212,23 @@ def best_trip_legs(flights: DataFrame) -> DataFrame:
     return best_legs(leg_candidates(flights))
 
 
-def best_two_leg_trips(flights: DataFrame) -> DataFrame:
+def best_two_leg_trips(flights: DataFrame, stage: bool = True) -> DataFrame:
     """Per 2008 trip date and airports X, Y, Z: the least-delayed morning
     X->Y flight and afternoon Y->Z flight two days later.
 
+    Both join sides come from one best-leg table. Catalyst would push each
+    side's leg test below the aggregation and scan the flights twice, so with
+    ``stage`` the best legs (bounded by routes x trip dates) are checkpointed
+    to the session's checkpoint folder first: one scan, one aggregation, and
+    a lineage that a lost executor cannot send back to the flights.
+
     Columns: flight_date, x_airport, y_airport, z_airport, leg1_flight,
     leg1_time, leg2_flight, leg2_time, delay.
     """
-    return connect_legs(best_legs(leg_candidates(flights)))
+    legs = best_legs(leg_candidates(flights))
+    if stage and flights.sparkSession.sparkContext.getCheckpointDir():
+        legs = legs.checkpoint(eager=True)
+    return connect_legs(legs)
 
 
 _HOUR_RE = r"^(2[0-3]|[01][0-9]|[0-9])([0-5][0-9]|[0-9])$"
