@@ -94,8 +94,9 @@ def publish_lines(lines: DataFrame, target: TopicSource) -> None:
     """Publish each line as one message with a NULL key, file by file.
 
     Kafka gets one record per line. The folder stand-in gets the message
-    columns plus source_file, all lines of a file written by one task, with
-    unique increasing offsets.
+    columns plus source_file, with unique offsets. Lines are written by the
+    tasks that read them, never gathered per file, so one very large file
+    cannot land in a single task.
     """
     if target.format == "kafka":
         (
@@ -105,7 +106,7 @@ def publish_lines(lines: DataFrame, target: TopicSource) -> None:
             .save()
         )
         return
-    out = lines.repartition("source_file").select(
+    out = lines.select(
         "source_file",
         F.lit(0).alias("topic_partition"),
         F.monotonically_increasing_id().alias("msg_offset"),
