@@ -98,3 +98,28 @@ def test_trip_store_updates_touched_periods(spark, split_topic, scratch, period)
     assert rows(store.read_items()) == rows(expected)
     items = store.read_items()
     assert items.groupBy("col_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_refresh_rewrites_only_touched_dates(spark, scratch):
+    from flightlens.schema import FLIGHT_SCHEMA
+
+    def flight(date, carrier, num, o, d, t, arr):
+        return (1, date, carrier, num, o, d, t, 1.0, "1000", arr, 1.0)
+
+    stored = spark.createDataFrame([
+        flight(dt.date(2008, 1, 1), "AA", "10", "AAA", "BBB", "0800", 20.0),
+        flight(dt.date(2008, 1, 3), "UA", "50", "BBB", "CCC", "1300", 8.0),
+        flight(dt.date(2008, 1, 5), "AA", "11", "AAA", "BBB", "0800", 1.0),
+        flight(dt.date(2008, 1, 7), "UA", "51", "BBB", "CCC", "1300", 2.0),
+    ], FLIGHT_SCHEMA)
+    store = TripStore(spark, f"{scratch}/store")
+    store.seed(stored)
+    before = {r.col_id: r.delay for r in store.read_items().collect()}
+    assert before == {"2008-01-01:AAA:BBB:CCC": 28.0, "2008-01-05:AAA:BBB:CCC": 3.0}
+
+    topic = f"{scratch}/topic"
+    _publish(spark, topic, ["2,2008-01-01,UA,20,AAA,BBB,1159,-3.00,1400,-5.00,1.00"], 0)
+    stream_trip_updates(stream_flights(spark, TopicSource(path=topic)), store, f"{scratch}/ckpt", DRAIN).awaitTermination()
+    after = {r.col_id: (r.leg1_flight, r.delay) for r in store.read_items().collect()}
+    assert after == {"2008-01-01:AAA:BBB:CCC": ("UA-20", 3.0), "2008-01-05:AAA:BBB:CCC": ("AA-11", 3.0)}
+    assert [p.name for p in Path(f"{scratch}/store/trips/v=000000001").glob("period=*")] == ["period=2008-01-01"]
