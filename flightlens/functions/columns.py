@@ -84,8 +84,13 @@ def csv_field(c: str | Column) -> Column:
 
 
 def two_decimals(c: str | Column) -> Column:
-    """A double written with exactly two decimals ('-5.00', 'NaN'); NULL stays NULL."""
-    return F.format_string("%.2f", col(c))
+    """A double written with exactly two decimals ('-5.00', 'NaN'); NULL stays NULL.
+
+    Java's formatter would write a NULL argument as 'null' cut to the
+    precision ('nu'), hence the explicit test.
+    """
+    c = col(c)
+    return F.when(c.isNotNull(), F.format_string("%.2f", c))
 
 
 def _exact_decimal_udfs():

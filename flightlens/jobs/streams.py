@@ -134,3 +134,23 @@ def refresh_trips_with_messages(spark: SparkSession, tables_dir: str) -> DataFra
     )
     query.awaitTermination()
     return store.read_trips()
+
+
+# ------------------------------------------------------------------ SQL ---
+# The replayed lines in plain SQL over a view named flight_records.
+
+
+def _two_decimals_sql(c: str) -> str:
+    return f"coalesce(CASE WHEN isnan({c}) THEN 'NaN' ELSE printf('%.2f', {c}) END, '')"
+
+
+REPLAY_FLIGHTS_TO_STREAM_SQL = (
+    "SELECT source_file, CASE WHEN carrier = 'UniqueCarrier' THEN '"
+    + "DayOfWeek,FlightDate,UniqueCarrier,FlightNum,Origin,Dest,DepTime,DepDelay,ArrTime,ArrDelay,Flights"
+    + "' ELSE concat_ws(',', coalesce(CAST(day_of_week AS VARCHAR), ''), "
+    "coalesce(strftime(flight_date, '%Y-%m-%d'), ''), coalesce(carrier, ''), coalesce(flight_num, ''), "
+    "coalesce(origin, ''), coalesce(dest, ''), coalesce(dep_time, ''), "
+    + _two_decimals_sql("dep_delay") + ", coalesce(arr_time, ''), "
+    + _two_decimals_sql("arr_delay") + ", " + _two_decimals_sql("flights")
+    + ") END AS msg_value FROM flight_records"
+)

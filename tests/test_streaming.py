@@ -123,3 +123,17 @@ def test_refresh_rewrites_only_touched_dates(spark, scratch):
     after = {r.col_id: (r.leg1_flight, r.delay) for r in store.read_items().collect()}
     assert after == {"2008-01-01:AAA:BBB:CCC": ("UA-20", 3.0), "2008-01-05:AAA:BBB:CCC": ("AA-11", 3.0)}
     assert [p.name for p in Path(f"{scratch}/store/trips/v=000000001").glob("period=*")] == ["period=2008-01-01"]
+
+
+def test_replayed_lines_parse_back_to_the_stored_rows(spark, sf0001):
+    from flightlens.schema import FLIGHT_COLUMNS
+    from flightlens.sources.messages import parse_flight_lines
+    from flightlens.streaming.source import flight_lines
+
+    stored = read_table(spark, sf0001, "flight_records")
+    parsed = parse_flight_lines(flight_lines(stored).withColumnRenamed("msg_value", "value"), "value")
+    expected = stored.where(~F.col("carrier").eqNullSafe("UniqueCarrier")).select(*[
+        F.when(~F.isnan(c), F.col(c)).alias(c) if c in ("dep_delay", "arr_delay", "flights") else F.col(c)
+        for c in FLIGHT_COLUMNS
+    ])
+    assert rows(parsed) == rows(expected)
