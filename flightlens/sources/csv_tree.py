@@ -1,0 +1,103 @@
+"""Trees of wide on-time CSV files, each bound by its own header.
+
+A multi-file CSV read binds columns by position, taken from one file's header,
+so files whose columns come in another order would be silently misread. Here
+every file is parsed positionally into an array of text fields, each file's
+header row (the row naming all kept fields) gives that file's name-to-position
+map, and every data row picks its kept fields through the map of its file. The
+maps hold one small row per file, so they are broadcast; the rows themselves
+never leave the task that parsed them. Header lines anywhere in a file are
+dropped, since they name the fields.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from flightlens.schema import FLIGHT_COLUMNS, HEADER_FIELDS
+
+# Widest line read; fields beyond it are ignored. The on-time files have at
+# most a little over a hundred columns.
+MAX_COLUMNS = 128
+
+
+def read_csv_by_header(
+    spark: SparkSession,
+    root: str,
+    fields: Sequence[str] = tuple(HEADER_FIELDS),
+    names: Sequence[str] = tuple(FLIGHT_COLUMNS),
+    max_columns: int = MAX_COLUMNS,
+    glob: str = "*.[cC][sS][vV]",
+) -> DataFrame:
+    """Rows of every CSV file below ``root`` (nested folders, ``.csv`` in any
+    case), the header ``fields`` of each file selected as text columns
+    ``names``. An empty field is NULL; a file lacking one of the fields gives
+    NULL for it.
+
+    Columns: source_file, then ``names``.
+    """
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns)])
+    raw = (
+        spark.read.schema(schema)
+        .option("header", "false")
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .csv(root)
+        .select(F.input_file_name().alias("source_file"), F.array(*schema.fieldNames()).alias("f"))
+    )
+    # array_contains is NULL, not false, when the array holds NULLs and lacks
+    # the value, hence the coalesce.
+    is_header = F.lit(True)
+    for name in fields:
+        is_header = is_header & F.coalesce(F.array_contains("f", name), F.lit(False))
+
+    # A file may repeat its header line (appended or replayed files); each
+    # name keeps its first position.
+    headers = (
+        raw.where(is_header)
+        .select("source_file", F.posexplode("f").alias("pos", "name"))
+        .where(F.col("name").isin(*fields))
+        .groupBy("source_file", "name")
+        .agg(F.min("pos").alias("pos"))
+        .groupBy("source_file")
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "pos"))).alias("positions"))
+    )
+    rows = raw.where(~is_header).join(F.broadcast(headers), "source_file", "left")
+
+    def pick(field: str) -> Column:
+        return F.try_element_at(F.col("f"), F.col("positions")[field] + 1)
+
+    return rows.select("source_file", *[pick(f).alias(n) for f, n in zip(fields, names)])
+
+
+def clean_text_rows(rows: DataFrame, names: Sequence[str] = tuple(FLIGHT_COLUMNS)) -> DataFrame:
+    """Rows with none of ``names`` NULL or empty; nothing is trimmed and
+    nothing is de-duplicated."""
+    keep = F.lit(True)
+    for n in names:
+        keep = keep & F.col(n).isNotNull() & (F.col(n) != "")
+    return rows.where(keep)
+
+
+def file_sizes(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Bytes of every file below ``root`` with a running total in path order.
+
+    Only the file listing is read (the content column is pruned away).
+    Columns: path, bytes, running_bytes.
+    """
+    from flightlens.operators.ranking import running_total
+
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+        .select("path", F.col("length").alias("bytes"))
+    )
+    return running_total(listing, ["path"], "bytes", "running_bytes")

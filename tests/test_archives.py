@@ -138,3 +138,29 @@ def test_clean_files_match_reported_sizes(spark, archive_tree, scratch):
         assert lines[-1] == b""
     one = next(b for name, b in written.items() if name.endswith("one.csv"))
     assert b'"Q""X"' in one and b",  ," in one
+
+
+def test_csv_tree_binds_each_file_by_its_header(spark, tmp_path):
+    from flightlens.sources.csv_tree import clean_text_rows, file_sizes, read_csv_by_header
+
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    recs = [_record(i) for i in range(3)] + [_record(3, ArrTime="")]
+    (tmp_path / "a" / "one.csv").write_bytes(_member(WIDE, recs, crlf=True))
+    reordered = list(reversed(WIDE))
+    recs2 = [_record(10 + i, Dest="CCC", OriginCityName='Quincy, "MA"') for i in range(2)]
+    data = _member(reordered, recs2, crlf=False) + _member(reordered, [_record(12, Dest="DDD")], crlf=False)
+    (tmp_path / "a" / "b" / "TWO.CSV").write_bytes(data)
+    (tmp_path / "a" / "notes.txt").write_text("x")
+
+    got = read_csv_by_header(spark, str(tmp_path))
+    assert got.count() == 7
+    dests = sorted(r.dest for r in got.collect())
+    assert dests == ["BBB"] * 4 + ["CCC", "CCC", "DDD"]
+    carriers = {r.carrier for r in got.collect()}
+    assert carriers == {"AA"}
+    assert got.where("arr_time IS NULL").count() == 1
+    assert clean_text_rows(got).count() == 6
+    sizes = file_sizes(spark, str(tmp_path), "*.[cC][sS][vV]").orderBy("path").collect()
+    assert [r.bytes for r in sizes] == [len((tmp_path / "a" / "b" / "TWO.CSV").read_bytes()),
+                                        len((tmp_path / "a" / "one.csv").read_bytes())]
+    assert sizes[1].running_bytes == sizes[0].bytes + sizes[1].bytes
