@@ -5,8 +5,7 @@ so files whose columns come in another order would be silently misread. Here
 every file is parsed positionally into an array of text fields, each file's
 header row (the row naming all kept fields) gives that file's name-to-position
 map, and every data row picks its kept fields through the map of its file. The
-maps hold one small row per file, so they are broadcast; the rows themselves
-never leave the task that parsed them. Header lines anywhere in a file are
+maps hold one small row per file and are joined to the rows by file name. Header lines anywhere in a file are
 dropped, since they name the fields.
 """
 
@@ -68,7 +67,9 @@ def read_csv_by_header(
         .groupBy("source_file")
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "pos"))).alias("positions"))
     )
-    rows = raw.where(~is_header).join(F.broadcast(headers), "source_file", "left")
+    # One map per file: adaptive execution broadcasts it when the measured
+    # size is small and falls back to a shuffled join for very many files.
+    rows = raw.where(~is_header).join(headers, "source_file", "left")
 
     def pick(field: str) -> Column:
         return F.try_element_at(F.col("f"), F.col("positions")[field] + 1)
