@@ -38,12 +38,12 @@ def run_cleaning(spark: SparkSession, archives: DataFrame, out_dir: str) -> Clea
         sizes=f"{out_dir}/clean_sizes",
         inventory=f"{out_dir}/inventory",
     )
-    ar.parse_archives(archives).write.mode("overwrite").parquet(run.parsed)
+    ar.parse_archives(archives).write.mode("errorifexists").parquet(run.parsed)
     parsed = spark.read.parquet(run.parsed)
     ar.write_clean_csv(parsed, run.clean_csv)
-    ar.unreadable_archives(parsed).write.mode("overwrite").parquet(run.unreadable)
-    ar.clean_file_sizes(parsed).write.mode("overwrite").parquet(run.sizes)
-    ar.member_inventory(parsed).write.mode("overwrite").parquet(run.inventory)
+    ar.unreadable_archives(parsed).write.mode("errorifexists").parquet(run.unreadable)
+    ar.clean_file_sizes(parsed).write.mode("errorifexists").parquet(run.sizes)
+    ar.member_inventory(parsed).write.mode("errorifexists").parquet(run.inventory)
     return run
 
 

@@ -215,7 +215,7 @@ def write_clean_csv(parsed: DataFrame, path: str) -> None:
     out = rows.repartition("source_file").sortWithinPartitions("source_file", "record_no")
     (
         out.select("source_file", *[F.col(c).alias(h) for c, h in zip(FLIGHT_COLUMNS, HEADER_FIELDS)])
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("source_file")
         .option("header", "true")
         .option("lineSep", "\r\n")

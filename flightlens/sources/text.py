@@ -6,7 +6,8 @@
   ``col_id`` first, the format a typed staging table is loaded from.
 
 Writers go through Spark's text and CSV sources, so files land on any file
-system Spark can write, in parallel, one file per partition.
+system Spark can write, in parallel, one file per partition. They refuse a
+path that already exists rather than replace what is there.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def write_lines(lines: DataFrame, path: str, order: Sequence[str] | None = None)
     lines in that order, file after file.
     """
     out = lines.orderBy(*order) if order else lines
-    out.select("line").write.mode("overwrite").text(path)
+    out.select("line").write.mode("errorifexists").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +61,7 @@ def ctrl_a_line(fields: Sequence[Column]) -> Column:
 
 def write_ctrl_a(df: DataFrame, fields: Sequence[Column], path: str) -> None:
     """Write one Ctrl-A separated line per row, without header or quoting."""
-    df.select(ctrl_a_line(fields).alias("line")).write.mode("overwrite").text(path)
+    df.select(ctrl_a_line(fields).alias("line")).write.mode("errorifexists").text(path)
 
 
 def read_ctrl_a(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,7 +1,8 @@
 """Sinks of the running reports: full snapshots per micro-batch, previews.
 
 A snapshot is the finished report over the whole state after a micro-batch,
-written to ``<out>/batch_id=<n>``. A retried batch overwrites its own folder,
+written to ``<out>/batch_id=<n>``. The query owns these folders: a retried
+batch overwrites its own folder and nothing else,
 and the checkpoint holds offsets and state, so a restarted query resumes
 where it stopped without counting a message twice.
 """
