@@ -95,3 +95,27 @@ TRIP_ITEM_SCHEMA = T.StructType([
     T.StructField("leg2_time", T.StringType()),
     T.StructField("delay", T.DoubleType()),
 ])
+
+FLIGHT_RECORD_SCHEMA = T.StructType([*FLIGHT_SCHEMA.fields, T.StructField("source_file", T.StringType())])
+
+LOOKUP_REQUEST_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("item_table", T.StringType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("other_key", T.StringType()),
+    T.StructField("min_delay", T.DoubleType()),
+    T.StructField("max_delay", T.DoubleType()),
+    T.StructField("requested_at", T.TimestampType()),
+])
+
+# Declared schemas of the stored tables: reading with them skips footer
+# inference on every read.
+STORED_SCHEMAS = {
+    "flight_records": FLIGHT_RECORD_SCHEMA,
+    "flight_messages": MESSAGE_SCHEMA,
+    "archives": ARCHIVE_SCHEMA,
+    "carrier_origin_items": CARRIER_ITEM_SCHEMA,
+    "dest_origin_items": DEST_ITEM_SCHEMA,
+    "route_delay_items": ROUTE_ITEM_SCHEMA,
+    "lookup_requests": LOOKUP_REQUEST_SCHEMA,
+}

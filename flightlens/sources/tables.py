@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, STORED_SCHEMAS
 
 FLIGHT_RECORDS = "flight_records"
 FLIGHT_MESSAGES = "flight_messages"
@@ -24,8 +24,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored Parquet table by name."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A stored Parquet table by name, read with its declared schema when it
+    has one."""
+    reader = spark.read
+    if name in STORED_SCHEMAS:
+        reader = reader.schema(STORED_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
