@@ -58,9 +58,12 @@ def parsed_date(text: str | Column) -> Column:
 
 
 def dep_hour(dep_time: str | Column = "dep_time") -> Column:
-    """Hour of a departure time, NULL unless the whole text is a valid clock time."""
-    t = col(dep_time)
-    return F.when(t.rlike(DEP_TIME_PATTERN), F.regexp_extract(t, DEP_TIME_PATTERN, 1).cast("int"))
+    """Hour of a departure time, NULL unless the whole text is a valid clock time.
+
+    One regular-expression evaluation: the hour group is never empty in a
+    match, and the extract is empty when the text does not match.
+    """
+    return F.nullif(F.regexp_extract(col(dep_time), DEP_TIME_PATTERN, 1), F.lit("")).cast("int")
 
 
 def flight_label(carrier: str | Column = "carrier", flight_num: str | Column = "flight_num") -> Column:
