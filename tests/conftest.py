@@ -63,10 +63,3 @@ def sf0001(data_root) -> str:
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
 
-
-def rows(df, digits: int = 9):
-    """Rows as a sorted list of tuples, floats rounded, for order-free comparison."""
-    out = []
-    for r in df.collect():
-        out.append(tuple(round(v, digits) if isinstance(v, float) else v for v in r))
-    return sorted(out, key=repr)

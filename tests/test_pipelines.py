@@ -7,7 +7,7 @@ import io
 import zipfile
 
 import pandas as pd
-from conftest import rows
+from rowset import rows
 from pyspark.sql import functions as F
 
 from flightlens.jobs import pipelines as jp

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from conftest import rows
+from rowset import rows
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

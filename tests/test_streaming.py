@@ -6,7 +6,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
-from conftest import rows
+from rowset import rows
 from pyspark.sql import functions as F
 
 from flightlens.operators.serving import VersionedTable, upsert
