@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlens.config import work_dir
-from flightlens.operators.serving import VersionedTable
+from flightlens.operators.serving import VersionedTable, committed_subfolders
+from flightlens.schema import FLIGHT_SCHEMA
 from flightlens.sources.tables import FLIGHT_MESSAGES, FLIGHT_RECORDS, ROUTE_ITEMS, read_flights, read_table
 from flightlens.streaming import reports as rr
 from flightlens.streaming.publish import TripStore, stream_publish_route_delays as _publish_routes
@@ -31,12 +33,19 @@ def topic_of(tables_dir: str) -> TopicSource:
 
 def run_report(spark: SparkSession, source: TopicSource, report: rr.RunningReport, work: str,
                trigger: dict | None = None) -> DataFrame:
-    """Run one running report until the topic is drained; return the newest snapshot."""
+    """Run one running report until the topic is drained; return the newest
+    snapshot (the empty report when the topic held nothing)."""
     query = stream_snapshots(
         stream_flights(spark, source), report, f"{work}/snapshots", f"{work}/checkpoint", trigger or DRAIN
     )
     query.awaitTermination()
-    return latest_snapshot(spark, f"{work}/snapshots")
+    return _newest_or_empty(spark, report, f"{work}/snapshots")
+
+
+def _newest_or_empty(spark: SparkSession, report: rr.RunningReport, snapshots: str) -> DataFrame:
+    if committed_subfolders(spark, snapshots, "batch_id=*"):
+        return latest_snapshot(spark, snapshots)
+    return report.finish(report.state(spark.createDataFrame([], FLIGHT_SCHEMA)))
 
 
 def _report_job(report: rr.RunningReport):
@@ -57,6 +66,13 @@ stream_route_mean_delay = _report_job(rr.ROUTE_MEAN_DELAY)
 stream_best_two_leg_trips = _report_job(rr.BEST_TWO_LEG_TRIPS)
 
 
+LANDED_SCHEMA = T.StructType([
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
+    *FLIGHT_SCHEMA.fields,
+])
+
+
 def stream_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every non-header message as one typed flight row in a Parquet
     table; the file sink's commit log makes each offset land exactly once."""
@@ -69,7 +85,7 @@ def stream_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         .start(f"{work}/rows")
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/rows")
+    return spark.read.schema(LANDED_SCHEMA).parquet(f"{work}/rows")
 
 
 def stream_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +101,7 @@ def stream_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = None
     for report, query in queries:
         query.awaitTermination()
-        snap = latest_snapshot(spark, f"{work}/{report.name}/snapshots")
+        snap = _newest_or_empty(spark, report, f"{work}/{report.name}/snapshots")
         row = snap.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(report.name).alias("report"), F.lit(f"{work}/{report.name}/snapshots").alias("snapshots"), "rows"
         )

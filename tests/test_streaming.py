@@ -137,3 +137,27 @@ def test_replayed_lines_parse_back_to_the_stored_rows(spark, sf0001):
         for c in FLIGHT_COLUMNS
     ])
     assert rows(parsed) == rows(expected)
+
+
+def test_empty_topic_gives_empty_reports(spark, scratch):
+    from pathlib import Path as _Path
+
+    from flightlens.jobs.streams import run_report
+
+    topic = _Path(scratch) / "empty-topic"
+    topic.mkdir()
+    source = TopicSource(path=str(topic))
+    busiest = run_report(spark, source, rr.BUSIEST_AIRPORTS, f"{scratch}/busiest")
+    assert busiest.count() == 0 and busiest.columns == ["airport", "flights"]
+    trips = run_report(spark, source, rr.BEST_TWO_LEG_TRIPS, f"{scratch}/trips")
+    assert trips.count() == 0 and trips.columns[:2] == ["flight_date", "x_airport"]
+
+
+def test_preview_prints_the_leading_rows(spark, split_topic, scratch, capsys):
+    from flightlens.streaming.sinks import stream_preview
+
+    folder, _ = split_topic
+    source = TopicSource(path=folder, files_per_batch=3)
+    stream_preview(stream_flights(spark, source), rr.BUSIEST_AIRPORTS, f"{scratch}/ckpt", 5, DRAIN).awaitTermination()
+    out = capsys.readouterr().out
+    assert "busiest_airports, batch 0" in out and "|airport|" in out
