@@ -58,6 +58,11 @@ def clean_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ar.clean_rows(spark.read.parquet(run.parsed))
 
 
+def archive_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed flight rows of the clean archive records, ready for the questions."""
+    return ar.archive_flights(_parsed(spark, tables_dir))
+
+
 def read_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every CSV record of every readable archive, unvalidated."""
     return ar.archive_rows(_parsed(spark, tables_dir))

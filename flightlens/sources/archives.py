@@ -151,6 +151,15 @@ def clean_rows(parsed: DataFrame, keep_order: bool = False) -> DataFrame:
     )
 
 
+def archive_flights(parsed: DataFrame) -> DataFrame:
+    """The kept records typed as flight rows, the input the questions take:
+    numbers and dates that do not parse, and NaN, become NULL; text stays as
+    written. Columns: archive_path, member, then the eleven flight columns."""
+    from flightlens.sources.messages import typed_flight_columns
+
+    return clean_rows(parsed).select("archive_path", "member", *typed_flight_columns())
+
+
 def unreadable_archives(parsed: DataFrame) -> DataFrame:
     """Archives skipped because they cannot be read. Columns: path, length."""
     return parsed.where(F.col("kind") == "unreadable").select(
