@@ -20,7 +20,7 @@ from flightlens.sources.tables import FLIGHT_MESSAGES, FLIGHT_RECORDS, ROUTE_ITE
 from flightlens.streaming import reports as rr
 from flightlens.streaming.publish import TripStore, stream_publish_route_delays as _publish_routes
 from flightlens.streaming.publish import stream_trip_updates
-from flightlens.streaming.sinks import latest_snapshot, stream_snapshots
+from flightlens.streaming.sinks import latest_snapshot, start_all_reports, stream_snapshots
 from flightlens.streaming.source import TopicSource, flight_lines, publish_lines, stream_flights
 
 DRAIN = {"availableNow": True}
@@ -93,17 +93,14 @@ def stream_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot folder and checkpoint. Returns one row per report: name,
     snapshot folder and rows in its final snapshot."""
     work = work_dir(spark, "stream-all")
-    flights = stream_flights(spark, topic_of(tables_dir))
-    queries = [
-        (r, stream_snapshots(flights, r, f"{work}/{r.name}/snapshots", f"{work}/{r.name}/checkpoint", DRAIN))
-        for r in rr.ALL_REPORTS
-    ]
+    queries = start_all_reports(stream_flights(spark, topic_of(tables_dir)), work, DRAIN)
     summary = None
-    for report, query in queries:
-        query.awaitTermination()
-        snap = _newest_or_empty(spark, report, f"{work}/{report.name}/snapshots")
+    for report in rr.ALL_REPORTS:
+        queries[report.name].awaitTermination()
+        snapshots = f"{work}/{report.name}/snapshots"
+        snap = _newest_or_empty(spark, report, snapshots)
         row = snap.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(report.name).alias("report"), F.lit(f"{work}/{report.name}/snapshots").alias("snapshots"), "rows"
+            F.lit(report.name).alias("report"), F.lit(snapshots).alias("snapshots"), "rows"
         )
         summary = row if summary is None else summary.unionByName(row)
     return summary

@@ -76,6 +76,21 @@ def stream_snapshots(
     return start_query(report.state(flights), writer, checkpoint, trigger, "complete", report.name)
 
 
+def start_all_reports(
+    flights: DataFrame, out_dir: str, trigger: dict | None = None, reports: list[RunningReport] | None = None
+) -> dict[str, StreamingQuery]:
+    """Start every running report over one stream of flight rows, each with
+    its own snapshot folder ``<out>/<name>/snapshots`` and checkpoint
+    ``<out>/<name>/checkpoint``. Returns the queries by report name."""
+    from flightlens.streaming.reports import ALL_REPORTS
+
+    out = out_dir.rstrip("/")
+    return {
+        r.name: stream_snapshots(flights, r, f"{out}/{r.name}/snapshots", f"{out}/{r.name}/checkpoint", trigger)
+        for r in (reports or ALL_REPORTS)
+    }
+
+
 def stream_preview(flights: DataFrame, report: RunningReport, checkpoint: str, n: int = 10,
                    trigger: dict | None = None) -> StreamingQuery:
     """Print the leading ``n`` rows of the report after every micro-batch."""
