@@ -99,3 +99,35 @@ def test_trip_join_is_an_equi_join_with_pushed_filters(spark, sf001):
     scan = _plan(q.busiest_airports(flights))
     assert "GreaterThan(flights,0.0)" in scan
     assert "ReadSchema: struct<origin:string,dest:string,flights:double>" in scan
+
+
+values = st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from([1.0, 2.0, None])),
+                  max_size=12)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(left=values, right=values)
+def test_diff_is_the_bag_difference(spark, left, right):
+    from collections import Counter
+
+    from flightlens.operators.reconcile import diff_results
+
+    schema = "k string, v double"
+    got = diff_results(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema))
+    lc, rc = Counter(left), Counter(right)
+    want = [("left", *r) for r in (lc - rc).elements()] + [("right", *r) for r in (rc - lc).elements()]
+    assert rows(got) == sorted(want, key=repr)
+
+
+keyed = st.dictionaries(st.sampled_from(["X:A", "X:B", "Y:A", "Z:Z"]), st.one_of(st.none(), st.floats(-5, 5)),
+                        max_size=4)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stored=keyed, fresh=keyed)
+def test_upsert_is_a_put_by_key(spark, stored, fresh):
+    from flightlens.operators.serving import upsert
+
+    schema = "col_id string, delay double"
+    got = upsert(spark.createDataFrame(list(stored.items()), schema), spark.createDataFrame(list(fresh.items()), schema))
+    assert rows(got) == rows(spark.createDataFrame(list({**stored, **fresh}.items()), schema))
