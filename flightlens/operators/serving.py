@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -130,8 +130,6 @@ def lookup_by_range(
     as a post-filter, so it never becomes a cross product; numbering is per
     request.
     """
-    from pyspark.sql import Window
-
     joined = requests.join(items, list(group), "inner").where(
         F.col(value).isNotNull()
         & (F.col(lo).isNull() | (F.col(value) >= F.col(lo)))

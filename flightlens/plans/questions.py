@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.operators.delays import delay_observations, weighted_mean_delay
-from flightlens.operators.ranking import top_n, top_n_per_group, with_position
+from flightlens.operators.ranking import frequency_ranks, top_n, top_n_per_group, with_position
 from flightlens.operators.traffic import airport_endpoints, airport_traffic
 from flightlens.operators.trips import best_legs, connect_legs, leg_candidates
 
@@ -79,8 +79,6 @@ def airport_traffic_ranks(flights: DataFrame) -> DataFrame:
 
     Columns: airport, flights, dense_rank, ordinal_rank.
     """
-    from flightlens.operators.ranking import frequency_ranks
-
     return frequency_ranks(airport_flight_counts(flights), "flights", "airport")
 
 

@@ -7,8 +7,10 @@ columns and filters written later reach the scan as pushed predicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, STORED_SCHEMAS
+from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, FLIGHT_TEXT_SCHEMA, STORED_SCHEMAS
+from flightlens.sources.messages import typed_flight_columns
 
 FLIGHT_RECORDS = "flight_records"
 FLIGHT_MESSAGES = "flight_messages"
@@ -45,11 +47,6 @@ def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
     dropped here; any other unparseable field becomes NULL and the queries
     drop a row only when they need that value.
     """
-    from pyspark.sql import functions as F
-
-    from flightlens.schema import FLIGHT_TEXT_SCHEMA
-    from flightlens.sources.messages import typed_flight_columns
-
     text = (
         spark.read.schema(FLIGHT_TEXT_SCHEMA)
         .option("mode", "PERMISSIVE")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.operators.serving import committed_subfolders
-from flightlens.streaming.reports import RunningReport
+from flightlens.streaming.reports import ALL_REPORTS, RunningReport
 
 DEFAULT_TRIGGER = {"processingTime": "300 seconds"}
 
@@ -82,8 +82,6 @@ def start_all_reports(
     """Start every running report over one stream of flight rows, each with
     its own snapshot folder ``<out>/<name>/snapshots`` and checkpoint
     ``<out>/<name>/checkpoint``. Returns the queries by report name."""
-    from flightlens.streaming.reports import ALL_REPORTS
-
     out = out_dir.rstrip("/")
     return {
         r.name: stream_snapshots(flights, r, f"{out}/{r.name}/snapshots", f"{out}/{r.name}/checkpoint", trigger)
