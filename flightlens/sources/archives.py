@@ -212,23 +212,34 @@ def clean_file_name() -> F.Column:
 
 
 def write_clean_csv(parsed: DataFrame, path: str) -> None:
-    """Write one clean CSV file per CSV member, lines in the member's order,
-    with the eleven-name header and CR LF line ends.
-
-    Rows are shuffled by member so each member is written by one task; the
-    output folder has one ``source_file=<name>`` folder per member. A member
-    with no kept record gives no file.
+    """Write one clean CSV file per CSV member: the eleven-name header, then
+    the kept records in the member's order, every line ending in CR LF.
+
+    Lines are formatted by the same expressions that ``clean_file_sizes``
+    measures and written verbatim (the CSV writer's own quoting is off), so
+    the files hold exactly the reported bytes, and a member whose records
+    were all dropped still gets its header-only file. Rows are shuffled by
+    member so each file is written by one task; the output folder has one
+    ``source_file=<name>`` folder per member.
     """
-    rows = clean_rows(parsed, keep_order=True).withColumn("source_file", clean_file_name())
-    out = rows.repartition("source_file").sortWithinPartitions("source_file", "record_no")
+    records = clean_rows(parsed, keep_order=True).select(
+        "archive_path", "member", "record_no", clean_line().alias("line")
+    )
+    headers = parsed.where(F.col("kind") == "member").select(
+        "archive_path", "member", F.lit(0).cast("long").alias("record_no"), F.lit(HEADER_LINE).alias("line")
+    )
+    lines = records.unionByName(headers).withColumn("source_file", clean_file_name())
+    out = lines.repartition("source_file").sortWithinPartitions("source_file", "record_no")
     (
-        out.select("source_file", *[F.col(c).alias(h) for c, h in zip(FLIGHT_COLUMNS, HEADER_FIELDS)])
+        out.select("source_file", "line")
         .write.mode("errorifexists")
         .partitionBy("source_file")
-        .option("header", "true")
+        .option("header", "false")
+        .option("sep", "\u0001")
+        .option("quote", "")
+        .option("escape", "")
+        .option("escapeQuotes", "false")
         .option("lineSep", "\r\n")
-        .option("quote", '"')
-        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

@@ -164,3 +164,16 @@ def test_csv_tree_binds_each_file_by_its_header(spark, tmp_path):
     assert [r.bytes for r in sizes] == [len((tmp_path / "a" / "b" / "TWO.CSV").read_bytes()),
                                         len((tmp_path / "a" / "one.csv").read_bytes())]
     assert sizes[1].running_bytes == sizes[0].bytes + sizes[1].bytes
+
+
+def test_member_with_no_kept_record_gets_a_header_only_file(spark, tmp_path, scratch):
+    root = tmp_path / "landing"
+    root.mkdir()
+    with zipfile.ZipFile(root / "cancelled.zip", "w") as z:
+        z.writestr("cancelled.csv", _member(WIDE, [_record(1, DepTime=""), _record(2, ArrDelay="")], crlf=True))
+    run = run_cleaning(spark, ar.list_archives(spark, str(root)), scratch)
+    (folder,) = list(Path(run.clean_csv).glob("source_file=*"))
+    (part,) = list(folder.glob("part-*.csv"))
+    assert part.read_bytes() == (",".join(HEADER_FIELDS) + "\r\n").encode()
+    (size,) = spark.read.parquet(run.sizes).collect()
+    assert size.bytes == len(part.read_bytes())
