@@ -161,3 +161,15 @@ def test_preview_prints_the_leading_rows(spark, split_topic, scratch, capsys):
     stream_preview(stream_flights(spark, source), rr.BUSIEST_AIRPORTS, f"{scratch}/ckpt", 5, DRAIN).awaitTermination()
     out = capsys.readouterr().out
     assert "busiest_airports, batch 0" in out and "|airport|" in out
+
+
+def test_compacted_leg_log_gives_the_same_trips(spark, split_topic, scratch):
+    folder, parsed = split_topic
+    store = TripStore(spark, f"{scratch}/store")
+    source = TopicSource(path=folder, files_per_batch=1)
+    query = stream_trip_updates(stream_flights(spark, source), store, f"{scratch}/ckpt", DRAIN, compact_every=2)
+    query.awaitTermination()
+    assert (Path(scratch) / "store" / "leg_base" / "b=000000002" / "_SUCCESS").exists()
+    expected = keyed_items(q.best_two_leg_trips(parsed), TRIP_ITEMS)
+    assert rows(store.read_items()) == rows(expected)
+    assert rows(store.current_legs().drop("period")) != []
