@@ -170,6 +170,7 @@ def test_compacted_leg_log_gives_the_same_trips(spark, split_topic, scratch):
     query = stream_trip_updates(stream_flights(spark, source), store, f"{scratch}/ckpt", DRAIN, compact_every=2)
     query.awaitTermination()
     assert (Path(scratch) / "store" / "leg_base" / "b=000000002" / "_SUCCESS").exists()
+    assert (Path(scratch) / "store" / "trip_base" / "b=000000002" / "_SUCCESS").exists()
     expected = keyed_items(q.best_two_leg_trips(parsed), TRIP_ITEMS)
     assert rows(store.read_items()) == rows(expected)
     assert rows(store.current_legs().drop("period")) != []
