@@ -20,7 +20,7 @@ from flightlens.sources.tables import FLIGHT_MESSAGES, FLIGHT_RECORDS, ROUTE_ITE
 from flightlens.streaming import reports as rr
 from flightlens.streaming.publish import TripStore, stream_publish_route_delays as _publish_routes
 from flightlens.streaming.publish import stream_trip_updates
-from flightlens.streaming.sinks import latest_snapshot, start_all_reports, stream_snapshots
+from flightlens.streaming.sinks import land_rows, latest_snapshot, start_all_reports, stream_snapshots
 from flightlens.streaming.source import TopicSource, flight_lines, publish_lines, stream_flights
 
 DRAIN = {"availableNow": True}
@@ -77,14 +77,7 @@ def stream_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every non-header message as one typed flight row in a Parquet
     table; the file sink's commit log makes each offset land exactly once."""
     work = work_dir(spark, "stream-flight-records")
-    query = (
-        stream_flights(spark, topic_of(tables_dir))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(**DRAIN)
-        .start(f"{work}/rows")
-    )
-    query.awaitTermination()
+    land_rows(stream_flights(spark, topic_of(tables_dir)), f"{work}/rows", f"{work}/checkpoint", DRAIN).awaitTermination()
     return spark.read.schema(LANDED_SCHEMA).parquet(f"{work}/rows")
 
 

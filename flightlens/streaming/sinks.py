@@ -62,6 +62,18 @@ def start_query(
     return writer.start()
 
 
+def land_rows(rows: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream of rows to a Parquet table. The file sink records each
+    committed micro-batch in its own log under ``out_dir``, so with the
+    checkpoint every offset lands exactly once, across restarts too."""
+    return (
+        rows.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start(out_dir)
+    )
+
+
 def stream_snapshots(
     flights: DataFrame,
     report: RunningReport,

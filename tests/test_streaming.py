@@ -174,3 +174,21 @@ def test_compacted_leg_log_gives_the_same_trips(spark, split_topic, scratch):
     expected = keyed_items(q.best_two_leg_trips(parsed), TRIP_ITEMS)
     assert rows(store.read_items()) == rows(expected)
     assert rows(store.current_legs().drop("period")) != []
+
+
+def test_landed_rows_survive_a_restart_exactly_once(spark, scratch):
+    from flightlens.jobs.streams import LANDED_SCHEMA
+    from flightlens.streaming.sinks import land_rows
+
+    topic, out, ckpt = f"{scratch}/topic", f"{scratch}/rows", f"{scratch}/ckpt"
+    _publish(spark, topic, [HEADER_LINE, "2,2008-01-01,AA,10,AAA,BBB,0800,10.00,1000,20.00,1.00"], 0)
+    _publish(spark, topic, ["4,2008-01-03,UA,50,BBB,CCC,1300,4.00,1500,8.00,1.00"], 2)
+    source = TopicSource(path=topic, files_per_batch=1)
+    land_rows(stream_flights(spark, source), out, ckpt, DRAIN).awaitTermination()
+    assert spark.read.schema(LANDED_SCHEMA).parquet(out).count() == 2
+    # Stop, more messages arrive, restart from the checkpoint.
+    _publish(spark, topic, ["2,2008-01-01,UA,20,AAA,BBB,1159,-3.00,1400,-5.00,1.00", "x,,,"], 3)
+    land_rows(stream_flights(spark, source), out, ckpt, DRAIN).awaitTermination()
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(out)
+    assert sorted(r.msg_offset for r in landed.collect()) == [1, 2, 3, 4]
+    assert landed.where(F.col("msg_offset") == 4).collect()[0].carrier is None
