@@ -206,9 +206,12 @@ def clean_file_sizes(parsed: DataFrame) -> DataFrame:
 
 def clean_file_name() -> F.Column:
     """A folder-safe name for the clean file of a member: archive path and
-    member joined, every character outside [A-Za-z0-9._-] replaced by '_'."""
+    member joined, every character outside [A-Za-z0-9._-] replaced by '_',
+    then the first 16 hex digits of the SHA-256 of the exact (path, member),
+    so that paths differing only in replaced characters never share a file."""
     joined = F.concat_ws("__", F.col("archive_path"), F.col("member"))
-    return F.regexp_replace(joined, r"[^A-Za-z0-9._-]", "_")
+    exact = F.sha2(F.concat_ws("\u0000", F.col("archive_path"), F.col("member")), 256)
+    return F.concat(F.regexp_replace(joined, r"[^A-Za-z0-9._-]", "_"), F.lit("-"), F.substring(exact, 1, 16))
 
 
 def write_clean_csv(parsed: DataFrame, path: str) -> None:
