@@ -259,7 +259,8 @@ def near_groups(documents: DataFrame, threshold: float = 0.8, tolerance: float =
     clusters = connected_components(pairs.mapInArrow(_link_survivors(threshold, tolerance), "a long, b long")).withColumnRenamed("node", "doc")
     clustered = staged(sets.select("doc", "key1", "key2", "copies", "size").join(clusters, "doc"), "clusters")
     sizes = clustered.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("n"))
-    texts = known.join(clustered.join(sizes, "component"), F.col("doc_id") == F.col("doc")).select("component", "doc", "copies", "n", "key1", "key2", "text")
+    # The clustered documents grow with the table, so they are never broadcast to its texts.
+    texts = known.join(clustered.join(sizes, "component").hint("merge"), F.col("doc_id") == F.col("doc")).select("component", "doc", "copies", "n", "key1", "key2", "text")
     listed = texts.mapInArrow(_shingle_sets, "component long, doc long, copies long, n long, shingles array<long>")
     checked = staged(_blocks(listed, "component", "doc", F.col("n")).drop("n").mapInArrow(_verify(threshold), "a long, links long, b long"), "links")
     classes = connected_components(checked).select(F.col("node").alias("a"), "component")
@@ -273,7 +274,7 @@ def near_groups(documents: DataFrame, threshold: float = 0.8, tolerance: float =
 def drop_near_copies(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows that name their class of near copies, and those with a null doc_id, with all their columns."""
     dropped = near_groups(documents, threshold).where("doc_id <> class_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    return documents.join(dropped.hint("merge"), "doc_id", "left_anti")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
