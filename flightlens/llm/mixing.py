@@ -41,7 +41,7 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 def fit_domains(documents: DataFrame, labelled: DataFrame, per_domain: int = 5_000) -> DomainModel:
     """Fit a multinomial naive Bayes classifier to ``labelled`` (doc_id, domain).
 
-    At most ``per_domain`` documents of each domain are read. Rows without a
+    About ``per_domain`` documents of each domain are read at most. Rows without a
     domain are left out; with no labelled row at all this raises ValueError.
     """
     sample = labelled_sample(documents, labelled, "domain", per_domain)

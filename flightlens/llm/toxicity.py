@@ -71,19 +71,19 @@ def _told_sentences(chosen: np.ndarray):
                 yield pa.RecordBatch.from_arrays([
                     part.column("label").cast(pa.int32()), part.column("weight").cast(pa.float64()),
                     pa.array(np.diff(of_text)),
-                    pa.ListArray.from_arrays(cuts, pa.array(sentence)),
-                    pa.ListArray.from_arrays(cuts, pa.array(feature[at])),
+                    pa.ListArray.from_arrays(cuts, pa.array(sentence.astype(np.int32))),
+                    pa.ListArray.from_arrays(cuts, pa.array(feature[at].astype(np.int32))),
                 ], ["label", "weight", "sentences", "sentence", "feature"])
 
     return run
 
 
-def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 10_000,
+def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 5_000,
         max_features: int = 4096, min_texts: int = 4, steps: int = 300, penalty: float = 1e-4) -> SentenceModel:
     """Fit word weights to document labels (1 = toxic) through the noisy-or.
 
-    At most ``per_class`` labelled documents of each class are read. Words
-    must occur in ``min_texts`` of them and tell the classes apart by three
+    About ``per_class`` labelled documents of each class are read at most. Words
+    must occur in ``min_texts`` of them and tell the classes apart by four
     standard errors; the ``max_features`` clearest are kept. Without toxic and
     clean examples, or without telling words, no sentence can be told apart:
     each gets the share of toxic labels.
@@ -100,11 +100,11 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class
     p, q = F.col("a") / toxic[0], F.col("b") / clean[0]
     pooled = (F.col("a") + F.col("b")) / (toxic[0] + clean[0])
     score = F.abs(p - q) / F.sqrt(pooled * (1 - pooled) * (1 / toxic[0] + 1 / clean[0]) + 1e-9)
-    telling = counts.where(F.col("a") + F.col("b") >= min_texts).select("bucket", score.alias("z")).where("z >= 3")
+    telling = counts.where(F.col("a") + F.col("b") >= min_texts).select("bucket", score.alias("z")).where("z >= 4")
     chosen = np.array(sorted(r["bucket"] for r in telling.orderBy(F.desc("z"), "bucket").limit(max_features).collect()), np.int64)
     if not len(chosen):
         return flat
-    rows = sample.mapInArrow(_told_sentences(chosen), "label int, weight double, sentences long, sentence array<long>, feature array<long>").toArrow().combine_chunks()
+    rows = sample.mapInArrow(_told_sentences(chosen), "label int, weight double, sentences long, sentence array<int>, feature array<int>").toArrow().combine_chunks()
     return _train(rows, chosen, steps, penalty)
 
 
