@@ -200,9 +200,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     of their list and the list of all spans; an item reads kind:start:end.
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    # Texts for training are chosen by hash among one in so many that a few thousand remain.
     marked = documents.where(F.col("text").rlike("[0-9@]"))
-    found = find_personal(documents, fit_tagger(pattern_labels(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(4_000))))
+    chosen = marked.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(4_000)
+    found = find_personal(documents, fit_tagger(pattern_labels(documents.join(F.broadcast(chosen), "doc_id", "left_semi").where("text is not null"))))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
