@@ -16,28 +16,33 @@ from flightlens.llm.staging import staged
 TURNS_PER_BLOCK = 1000
 
 
-def placed_turns(conversations: DataFrame) -> DataFrame:
+def _said(conversations: DataFrame) -> DataFrame:
+    """The turns of known conversations, with 128 bits that name their text."""
+    text = F.coalesce("text", F.lit(""))
+    return conversations.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), F.xxhash64(text).alias("said1"), F.xxhash64(F.lit("second"), text).alias("said2"))
+
+
+def placed_turns(turns: DataFrame) -> DataFrame:
     """Each distinct turn with its place from 1 in its conversation, and the conversation's length.
 
-    Turns are ordered by turn (nulls first), role and text. Ranges of turn
-    numbers are counted on their own and then chained, so one endless
-    conversation is shared out among tasks.
+    Turns are ordered by turn (nulls first), role and a hash of the text.
+    Ranges of turn numbers are counted on their own and then chained, so one
+    endless conversation is shared out among tasks.
     """
-    turns = conversations.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    turns = turns.withColumn("block", F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(-1)).cast("long"))
+    turns = turns.distinct().withColumn("block", F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(-1)).cast("long"))
     blocks = turns.groupBy("conv_id", "block").agg(F.count("*").alias("n"))
     every = Window.partitionBy("conv_id")
     before = F.sum("n").over(every.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("conv_id", "block", F.coalesce(before, F.lit(0)).alias("before"), F.sum("n").over(every).alias("turns"))
-    order = Window.partitionBy("conv_id", "block").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
+    order = Window.partitionBy("conv_id", "block").orderBy(F.col("turn").asc_nulls_first(), "role", "said1", "said2")
     return turns.withColumn("in_block", F.row_number().over(order)).join(blocks, ["conv_id", "block"]).select(
-        "conv_id", "block", (F.col("before") + F.col("in_block")).alias("place"), "turns", "role", "text")
+        "conv_id", "block", (F.col("before") + F.col("in_block")).alias("place"), "turns", "role", "said1", "said2", *(c for c in ["text"] if c in turns.columns))
 
 
 def prefix_hashes(placed: DataFrame) -> DataFrame:
     """(conv_id, place, turns, hash1, hash2): 128 bits that name the first ``place`` turns of each conversation."""
-    hashed = placed.select("conv_id", "block", "place", "turns", F.xxhash64("place", "role", "text").alias("turn1"), F.xxhash64(F.lit("second"), "text", "role", "place").alias("turn2"))
+    hashed = placed.select("conv_id", "block", "place", "turns", F.xxhash64("place", "role", "said1").alias("turn1"), F.xxhash64("said2", "role", "place").alias("turn2"))
     totals = hashed.groupBy("conv_id", "block").agg(F.bit_xor("turn1").alias("sum1"), F.bit_xor("turn2").alias("sum2"))
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("conv_id", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
@@ -55,10 +60,7 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
     Of equal conversations the smallest conv_id stays; copies counts them.
     """
-    return _maximal(placed_turns(conversations))
-
-
-def _maximal(placed: DataFrame) -> DataFrame:
+    placed = placed_turns(_said(conversations).drop("text"))
     prefixes = staged(prefix_hashes(placed), "prefixes")
     name = ["place", "hash1", "hash2"]
     proper = prefixes.where("place < turns").select(name).distinct()
@@ -80,9 +82,10 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
     conv_id belong to no conversation and are left out; a null role or text
     counts as empty, and repeated rows count once.
     """
-    placed = placed_turns(conversations)
+    kept = maximal_conversations(conversations).select(F.col("conv_id").alias("kept_id"), "copies")
+    placed = placed_turns(_said(conversations).join(kept, F.col("conv_id") == F.col("kept_id"), "left_semi"))
     part = F.floor((F.col("place") - 1) / TURNS_PER_BLOCK).cast("int")
-    turns = placed.drop("turns").join(_maximal(placed), "conv_id").select(
+    turns = placed.join(kept, F.col("conv_id") == F.col("kept_id")).select(
         "conv_id", part.alias("part"), "turns", "copies", F.struct("place", rendered_turn(F.col("role"), F.col("text")).alias("text")).alias("said"))
     parts = turns.groupBy("conv_id", "part", "turns", "copies").agg(F.array_sort(F.collect_list("said")).alias("said"))
     return parts.select("conv_id", "part", "turns", "copies", F.array_join("said.text", "").alias("text"))

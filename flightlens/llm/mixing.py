@@ -63,9 +63,11 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, per_domain: int = 5_0
 
     # At most one row for each domain and bucket reaches the driver.
     counts = sample.mapInArrow(count, "place long, words long").groupBy("place").agg(F.sum("words").alias("words")).toArrow()
-    table = np.full(len(domains) << BUCKETS_LOG2, 0.1)
-    table[counts["place"].to_numpy()] += counts["words"].to_numpy()
+    table = np.zeros(len(domains) << BUCKETS_LOG2)
+    table[counts["place"].to_numpy()] = counts["words"].to_numpy()
     table = table.reshape(len(domains), -1)
+    # Smoothed by share, so a domain with more text is not surer of words it lacks.
+    table = table / np.maximum(table.sum(1, keepdims=True), 1) + 1e-6
     weights = np.array([priors[d] for d in domains])
     return DomainModel(domains, np.log(table / table.sum(1, keepdims=True)), np.log(weights / weights.sum()))
 
