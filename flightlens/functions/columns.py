@@ -1,8 +1,7 @@
 """Column expressions shared by the queries.
 
-Everything here is a built-in Spark expression evaluated in the JVM, except the
-two exact decimal formatters at the end, which run as Arrow-batched pandas UDFs
-on result rows only (see their docstrings).
+Everything here is a built-in Spark expression evaluated in the JVM, except
+``six_decimals``, which runs as an Arrow-batched pandas UDF on result rows only.
 """
 
 from __future__ import annotations
@@ -16,6 +15,10 @@ from pyspark.sql import types as T
 DEP_TIME_PATTERN = r"^(2[0-3]|[01][0-9]|[0-9])([0-5][0-9]|[0-9])$"
 
 
+# A decimal number, with an exponent or without.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\s*$"
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,9 +45,12 @@ def truncated_weight(c: str | Column = "flights") -> Column:
 
 
 def parsed_number(text: str | Column) -> Column:
-    """A number parsed from text; unparseable text and NaN become NULL."""
-    value = col(text).try_cast(T.DoubleType())
-    return F.when(~F.isnan(value), value)
+    """A decimal number parsed from text; any other text becomes NULL.
+
+    A cast alone would also take Java's forms, such as ``5D`` or ``Infinity``.
+    """
+    text = col(text)
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(T.DoubleType()))
 
 
 def parsed_int(text: str | Column) -> Column:
@@ -72,8 +78,9 @@ def flight_label(carrier: str | Column = "carrier", flight_num: str | Column = "
 
 
 def key_id(*parts: str | Column) -> Column:
-    """The composite key of a serving item: its key columns joined by ':'."""
-    return F.concat_ws(":", *[col(p) for p in parts])
+    """The composite key of a serving item: its key columns joined by ':'. A
+    NULL part is empty text, so its place stays visible (``:ABC``, ``ABC:``)."""
+    return F.concat_ws(":", *[F.coalesce(col(p).cast("string"), F.lit("")) for p in parts])
 
 
 def csv_field(c: str | Column) -> Column:
@@ -96,11 +103,11 @@ def two_decimals(c: str | Column) -> Column:
     return F.when(c.isNotNull(), F.format_string("%.2f", c))
 
 
-def _exact_decimal_udfs():
-    """Build the two formatting UDFs.
+def _exact_decimal_udf():
+    """Build the formatting UDF.
 
-    Their bodies are defined inside this function so they are shipped to
-    executors by value and only need numpy and pandas there, not this package.
+    Its body is defined inside this function so it is shipped to executors by
+    value and only needs numpy and pandas there, not this package.
     """
 
     def six_decimals_batch(values):
@@ -112,24 +119,10 @@ def _exact_decimal_udfs():
         out[values.isna()] = None
         return out
 
-    def shortest_batch(values):
-        import numpy as np
-        import pandas as pd
-
-        arr = values.to_numpy(dtype="float64", na_value=np.nan)
-        out = [
-            None if np.isnan(v) else np.format_float_positional(v, unique=True, trim="0")
-            for v in arr
-        ]
-        return pd.Series(out, index=values.index, dtype=object)
-
-    return (
-        F.pandas_udf(six_decimals_batch, T.StringType()),
-        F.pandas_udf(shortest_batch, T.StringType()),
-    )
+    return F.pandas_udf(six_decimals_batch, T.StringType())
 
 
-_six_decimals_udf, _shortest_udf = _exact_decimal_udfs()
+_six_decimals_udf = _exact_decimal_udf()
 
 
 def six_decimals(c: str | Column) -> Column:
@@ -152,8 +145,10 @@ def shortest_decimal(c: str | Column) -> Column:
     """The shortest decimal that reads back as the same double, in positional
     form with at least one digit after the point ('45.0', '-3.5').
 
-    The JVM's Double.toString is not always shortest before Java 19 and
-    switches to exponent form outside [1e-3, 1e7), so this runs as an
-    Arrow-batched pandas UDF on export rows.
+    Tries one decimal, then two and so on; few values need many. NULL and NaN
+    give NULL.
     """
-    return _shortest_udf(col(c).cast("double"))
+    c = col(c).cast("double")
+    texts = [F.format_string(f"%.{k}f", c) for k in range(1, 21)]
+    exact = F.coalesce(*[F.when(t.cast("double") == c, t) for t in texts], c.cast("string"))
+    return F.when(is_number(c), exact)

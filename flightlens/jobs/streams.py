@@ -20,15 +20,19 @@ from flightlens.sources.tables import FLIGHT_MESSAGES, FLIGHT_RECORDS, ROUTE_ITE
 from flightlens.streaming import reports as rr
 from flightlens.streaming.publish import TripStore, stream_publish_route_delays as _publish_routes
 from flightlens.streaming.publish import stream_trip_updates
-from flightlens.streaming.sinks import land_rows, latest_snapshot, start_all_reports, stream_snapshots
+from flightlens.streaming.sinks import land_rows, latest_snapshot, start_all_reports, stream_preview, stream_snapshots
 from flightlens.streaming.source import TopicSource, flight_lines, publish_lines, stream_flights
 
 DRAIN = {"availableNow": True}
 
 
 def topic_of(tables_dir: str) -> TopicSource:
-    """The stored message table read as the flight topic."""
-    return TopicSource(format="parquet", path=tables_dir, glob=f"{FLIGHT_MESSAGES}.parquet")
+    """The stored message table, one file or a folder of part files, read as the flight topic.
+
+    A stream takes folders and patterns, not the path of a single file; the
+    pattern fits both.
+    """
+    return TopicSource(format="parquet", path=f"{tables_dir}/{FLIGHT_MESSAGES}.parquet*")
 
 
 def run_report(spark: SparkSession, source: TopicSource, report: rr.RunningReport, work: str,
@@ -66,6 +70,15 @@ stream_route_mean_delay = _report_job(rr.ROUTE_MEAN_DELAY)
 stream_best_two_leg_trips = _report_job(rr.BEST_TWO_LEG_TRIPS)
 
 
+def stream_report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running traffic of every airport, its ten leading rows printed
+    after each micro-batch; returns the whole report after the last message."""
+    work = work_dir(spark, "stream-preview")
+    flights = stream_flights(spark, topic_of(tables_dir))
+    stream_preview(flights, rr.AIRPORT_TRAFFIC, f"{work}/checkpoint", trigger=DRAIN, snapshots=f"{work}/snapshots").awaitTermination()
+    return _newest_or_empty(spark, rr.AIRPORT_TRAFFIC, f"{work}/snapshots")
+
+
 LANDED_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
@@ -101,7 +114,7 @@ def stream_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_flights_to_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every stored flight row, header rows included, to a topic
-    folder as one CSV-line message each; return (source_file, msg_value) as
+    folder as one CSV-line message each, file by file with its header first; return (source_file, msg_value) as
     published."""
     target = TopicSource(format="parquet", path=f"{work_dir(spark, 'replay')}/topic")
     publish_lines(flight_lines(read_table(spark, tables_dir, FLIGHT_RECORDS)), target)

@@ -73,33 +73,14 @@ def _stage(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-# Above this many rows a running total is computed per range partition
-# instead of in one task.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def running_total(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    value: str,
-    name: str,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
+def running_total(df: DataFrame, order: Sequence[str | Column], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over this row and every row before it in ``order``.
 
-    The input is staged once (checkpointed to the session's checkpoint
-    folder, so counting it does not recompute it) and its row count checked.
-    Up to ``single_task_rows`` rows (one row per file or report entry in
-    practice) a global window does it in one task. Beyond that the rows are
-    range-sorted over all tasks and checkpointed, each partition sums its own
-    rows, and a table with one offset per partition (its size bounded by the
-    partition count) is broadcast to add the totals of the partitions before
-    it.
+    The rows are range-sorted over all tasks and checkpointed, each partition
+    sums its own rows, and a table with one offset per partition (its size
+    bounded by the partition count) is broadcast to add the totals of the
+    partitions before it.
     """
-    df = _stage(df)
-    if df.count() <= single_task_rows:
-        w = Window.orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.sum(value).over(w))
     # The checkpoint fixes which partition each row sorted into.
     ranged = _stage(df.orderBy(*_cols(order)).withColumn("_part", F.spark_partition_id()))
     upto = Window.partitionBy("_part").orderBy(*_cols(order)).rowsBetween(

@@ -65,6 +65,7 @@ def _archive_parser(kept_fields: list[str], rows_per_batch: int):
     def parse(batches):
         import csv
         import io
+        import re
         import sys
         import zipfile
 
@@ -92,13 +93,22 @@ def _archive_parser(kept_fields: list[str], rows_per_batch: int):
                     rows.append(("unreadable", path, None, None, length) + (None,) * len(kept_fields))
                     continue
                 for name, data in members:
-                    text = data.decode("utf-8-sig", errors="replace")
+                    try:
+                        text = data.decode("utf-8-sig")
+                    except UnicodeDecodeError:
+                        text = data.decode("latin-1")  # gives every byte a character
+                    # Only LF and CR LF end a line: a lone CR is hidden from the CSV reader.
+                    lone = re.search("\r(?!\n)", text) and next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+                    if lone:
+                        text = re.sub("\r(?!\n)", lone, text)
                     header = None
                     index: list[int | None] = []
                     count = 0
                     for rec in csv.reader(io.StringIO(text, newline="")):
                         if not rec:
                             continue
+                        if lone:
+                            rec = [field.replace(lone, "\r") for field in rec]
                         if header is None:
                             header = rec
                             index = [header.index(f) if f in header else None for f in kept_fields]
@@ -140,14 +150,19 @@ def archive_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == "record").select("archive_path", "member", *FLIGHT_COLUMNS)
 
 
+def is_clean() -> F.Column:
+    """True for a record with none of the eleven kept fields empty."""
+    complete = F.col("kind") == "record"
+    for c in FLIGHT_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    return complete
+
+
 def clean_rows(parsed: DataFrame, keep_order: bool = False) -> DataFrame:
     """Records with none of the eleven kept fields empty; no trimming, no
     de-duplication. ``keep_order`` keeps the record number for writing."""
-    complete = F.lit(True)
-    for c in FLIGHT_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
     extra = ["record_no"] if keep_order else []
-    return parsed.where((F.col("kind") == "record") & complete).select(
+    return parsed.where(is_clean()).select(
         "archive_path", "member", *extra, *FLIGHT_COLUMNS
     )
 
@@ -171,12 +186,9 @@ def member_inventory(parsed: DataFrame) -> DataFrame:
 
     Columns: archive_path, member, data_rows, kept_rows.
     """
-    members = parsed.where(F.col("kind") == "member").select(
-        "archive_path", "member", F.col("record_no").alias("data_rows")
-    )
-    kept = clean_rows(parsed).groupBy("archive_path", "member").agg(F.count(F.lit(1)).alias("kept_rows"))
-    return members.join(kept, ["archive_path", "member"], "left").select(
-        "archive_path", "member", "data_rows", F.coalesce("kept_rows", F.lit(0)).cast("long").alias("kept_rows")
+    return parsed.where(F.col("member").isNotNull()).groupBy("archive_path", "member").agg(
+        F.max(F.when(F.col("kind") == "member", F.col("record_no"))).alias("data_rows"),
+        F.count(F.when(is_clean(), 1)).alias("kept_rows"),
     )
 
 
@@ -194,24 +206,21 @@ def clean_file_sizes(parsed: DataFrame) -> DataFrame:
     Columns: archive_path, member, bytes, running_bytes.
     """
     header_bytes = len(HEADER_LINE.encode("utf-8")) + 2
-    body = clean_rows(parsed).groupBy("archive_path", "member").agg(
-        F.sum(F.octet_length(clean_line()) + 2).alias("body")
-    )
-    members = parsed.where(F.col("kind") == "member").select("archive_path", "member")
-    sizes = members.join(body, ["archive_path", "member"], "left").select(
-        "archive_path", "member", (F.coalesce("body", F.lit(0)) + header_bytes).cast("long").alias("bytes")
+    body = F.sum(F.when(is_clean(), F.octet_length(clean_line()) + 2).otherwise(0))
+    sizes = parsed.where(F.col("member").isNotNull()).groupBy("archive_path", "member").agg(
+        (body + header_bytes).cast("long").alias("bytes")
     )
     return running_total(sizes, ["archive_path", "member"], "bytes", "running_bytes")
 
 
 def clean_file_name() -> F.Column:
-    """A folder-safe name for the clean file of a member: archive path and
-    member joined, every character outside [A-Za-z0-9._-] replaced by '_',
+    """A folder-safe name for the clean file of a member: the last 100
+    characters of archive path and member joined, every character outside [A-Za-z0-9._-] replaced by '_',
     then the first 16 hex digits of the SHA-256 of the exact (path, member),
     so that paths differing only in replaced characters never share a file."""
     joined = F.concat_ws("__", F.col("archive_path"), F.col("member"))
     exact = F.sha2(F.concat_ws("\u0000", F.col("archive_path"), F.col("member")), 256)
-    return F.concat(F.regexp_replace(joined, r"[^A-Za-z0-9._-]", "_"), F.lit("-"), F.substring(exact, 1, 16))
+    return F.concat(F.regexp_replace(F.substring(joined, -100, 100), r"[^A-Za-z0-9._-]", "_"), F.lit("-"), F.substring(exact, 1, 16))
 
 
 def write_clean_csv(parsed: DataFrame, path: str) -> None:

@@ -20,32 +20,31 @@ from pyspark.sql import types as T
 from flightlens.operators.ranking import running_total
 from flightlens.schema import FLIGHT_COLUMNS, HEADER_FIELDS
 
-# Widest line read; fields beyond it are ignored. The on-time files have at
-# most a little over a hundred columns.
-MAX_COLUMNS = 128
-
 
 def read_csv_by_header(
     spark: SparkSession,
     root: str,
     fields: Sequence[str] = tuple(HEADER_FIELDS),
     names: Sequence[str] = tuple(FLIGHT_COLUMNS),
-    max_columns: int = MAX_COLUMNS,
     glob: str = "*.[cC][sS][vV]",
 ) -> DataFrame:
     """Rows of every CSV file below ``root`` (nested folders, ``.csv`` in any
     case), the header ``fields`` of each file selected as text columns
-    ``names``. An empty field is NULL; a file lacking one of the fields gives
-    NULL for it.
+    ``names``. An empty field is NULL. A file whose header lacks one of the fields
+    is an error that names the file. The widest line is measured first, so no
+    column is cut off.
 
     Columns: source_file, then ``names``.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns)])
+    files = {"recursiveFileLookup": "true", "pathGlobFilter": glob}
+    widest = spark.read.options(**files).text(root).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(widest)])
     raw = (
         spark.read.schema(schema)
         .option("header", "false")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("maxColumns", str(widest + 1))
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .csv(root)
@@ -73,7 +72,8 @@ def read_csv_by_header(
     rows = raw.where(~is_header).join(headers, "source_file", "left")
 
     def pick(field: str) -> Column:
-        return F.try_element_at(F.col("f"), F.col("positions")[field] + 1)
+        lacking = F.raise_error(F.concat(F.lit(f"no header with {', '.join(fields)} in "), F.col("source_file")))
+        return F.try_element_at(F.col("f"), F.coalesce(F.col("positions")[field] + 1, lacking.cast("int")))
 
     return rows.select("source_file", *[pick(f).alias(n) for f, n in zip(fields, names)])
 

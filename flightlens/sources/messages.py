@@ -18,6 +18,11 @@ from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_TEXT_SCHEMA, HEADER_FIELDS
 # fields are NULL and extra fields are ignored.
 CSV_LINE_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "nullValue": ""}
 
+# The first eleven fields of a longer line; the rest is cut off, since the CSV
+# parser fails on very many columns. Quoted fields may hold commas.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
+FLIGHT_FIELDS_PATTERN = f"^({_FIELD}(?:,{_FIELD}){{{len(FLIGHT_COLUMNS) - 1}}}),(?s:.*)$"
+
 _TYPED = {
     "day_of_week": parsed_int,
     "flight_date": parsed_date,
@@ -45,7 +50,8 @@ def parse_flight_lines(df: DataFrame, value_col: str = "msg_value", keep: tuple[
     ``DayOfWeek``) dropped; every other line gives one row, even when all of
     its fields are bad.
     """
-    fields = F.from_csv(F.col(value_col), FLIGHT_TEXT_SCHEMA.simpleString(), CSV_LINE_OPTIONS)
+    line = F.regexp_replace(F.col(value_col), FLIGHT_FIELDS_PATTERN, "$1")
+    fields = F.from_csv(line, FLIGHT_TEXT_SCHEMA.simpleString(), CSV_LINE_OPTIONS)
     parsed = df.select(*keep, fields.alias("f"))
     return parsed.where(~F.col("f.day_of_week").eqNullSafe(HEADER_FIELDS[0])).select(
         *keep, *typed_flight_columns("f.")

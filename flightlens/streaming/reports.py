@@ -46,6 +46,12 @@ BUSIEST_AIRPORTS = RunningReport(
     finish=lambda s: top_n(s, [F.desc("flights"), F.asc("airport")], TOP_N),
 )
 
+AIRPORT_TRAFFIC = RunningReport(
+    "airport_traffic",
+    state=running_airport_traffic,
+    finish=lambda s: with_position(s, [F.desc("flights"), F.asc_nulls_first("airport")]),
+)
+
 CARRIER_ARRIVAL_DELAYS = RunningReport(
     "carrier_arrival_delays",
     state=lambda f: delay_sums(f, [F.col("carrier").alias("airline")], "arr"),

@@ -102,12 +102,16 @@ def start_all_reports(
 
 
 def stream_preview(flights: DataFrame, report: RunningReport, checkpoint: str, n: int = 10,
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Print the leading ``n`` rows of the report after every micro-batch."""
+                   trigger: dict | None = None, snapshots: str | None = None) -> StreamingQuery:
+    """Print the leading ``n`` rows of the report after every micro-batch; with
+    a ``snapshots`` folder the whole report is kept there too."""
+    keep = snapshot_writer(report.finish, snapshots, persist=report.reuses_state) if snapshots else None
 
     def show(state: DataFrame, batch_id: int) -> None:
         print(f"-- {report.name}, batch {batch_id}")
         report.finish(state).show(n, truncate=False)
+        if keep:
+            keep(state, batch_id)
 
     return start_query(report.state(flights), show, checkpoint, trigger, "complete", f"{report.name}_preview")
 

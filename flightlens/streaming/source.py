@@ -94,10 +94,13 @@ def publish_lines(lines: DataFrame, target: TopicSource) -> None:
     """Publish each line as one message with a NULL key, file by file.
 
     Kafka gets one record per line. The folder stand-in gets the message
-    columns plus source_file, with unique offsets. Lines are written by the
-    tasks that read them, never gathered per file, so one very large file
-    cannot land in a single task.
+    columns plus source_file, with ascending offsets. Lines are sorted by
+    file, header lines first and then in the order in which they are stored;
+    the sort splits a large file over several tasks.
     """
+    lines = lines.withColumn("_line", F.monotonically_increasing_id()).orderBy(
+        "source_file", F.col("msg_value") != HEADER_LINE, "_line"
+    )
     if target.format == "kafka":
         (
             lines.select(F.lit(None).cast("string").alias("key"), F.col("msg_value").alias("value"))

@@ -127,14 +127,14 @@ def test_upsert_twice_changes_nothing(spark, scratch):
     assert rows(upsert(stored, fresh)) == rows(once)
 
 
-def test_running_total_is_the_same_in_one_task_and_distributed(spark):
+def test_running_total(spark):
     from flightlens.operators.ranking import running_total
 
     df = spark.range(0, 2000).select(
         F.format_string("f%05d", (F.col("id") * 7919) % 2000).alias("path"), (F.col("id") % 13).alias("bytes")
     ).repartition(5)
-    one = running_total(df, ["path"], "bytes", "running")
-    spread = running_total(df, ["path"], "bytes", "running", single_task_rows=0)
-    assert rows(one) == rows(spread)
-    last = max(rows(spread), key=lambda r: r[0])
-    assert last[2] == sum(r[1] for r in rows(df))
+    total, want = 0, []
+    for path, size in sorted(rows(df)):
+        total += size
+        want.append((path, size, total))
+    assert sorted(rows(running_total(df, ["path"], "bytes", "running"))) == want
