@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import argparse
 
-from flightlens.jobs import ingest, pipelines, questions, reports, serving, streams
+from flightlens.jobs import answers, ingest, pipelines, questions, reports, serving, streams
 
-JOB_MODULES = [questions, reports, serving, ingest, streams, pipelines]
+JOB_MODULES = [answers, questions, reports, serving, ingest, streams, pipelines]
 
 
 def available_jobs() -> dict:

@@ -15,13 +15,14 @@ from pyspark.sql import types as T
 
 from flightlens.config import work_dir
 from flightlens.operators.serving import VersionedTable, committed_subfolders
-from flightlens.schema import FLIGHT_SCHEMA
+from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from flightlens.sources.messages import parse_flight_lines
 from flightlens.sources.tables import FLIGHT_MESSAGES, FLIGHT_RECORDS, ROUTE_ITEMS, read_flights, read_table
 from flightlens.streaming import reports as rr
 from flightlens.streaming.publish import TripStore, stream_publish_route_delays as _publish_routes
 from flightlens.streaming.publish import stream_trip_updates
 from flightlens.streaming.sinks import land_rows, latest_snapshot, start_all_reports, stream_preview, stream_snapshots
-from flightlens.streaming.source import TopicSource, flight_lines, publish_lines, stream_flights
+from flightlens.streaming.source import TopicSource, flight_lines, publish_lines, read_topic, stream_flights
 
 DRAIN = {"availableNow": True}
 
@@ -94,12 +95,26 @@ def stream_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(f"{work}/rows")
 
 
+def stream_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every damaged message, as sent, with the names of its fields that
+    are missing or do not parse; each offset lands exactly once."""
+    work = work_dir(spark, "stream-rejected")
+    keep = ("topic_partition", "msg_offset", "msg_value")
+    parsed = parse_flight_lines(read_topic(spark, topic_of(tables_dir)), keep=keep)
+    bad = F.concat_ws(",", *[F.when(F.col(c).isNull(), c) for c in FLIGHT_COLUMNS])
+    damaged = parsed.select(*keep, bad.alias("bad_columns")).where("bad_columns <> ''")
+    land_rows(damaged, f"{work}/rows", f"{work}/checkpoint", DRAIN).awaitTermination()
+    return spark.read.schema(damaged.schema).parquet(f"{work}/rows")
+
+
 def stream_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All seven running reports from one topic source, each with its own
-    snapshot folder and checkpoint. Returns one row per report: name,
+    snapshot folder and checkpoint. The topic is parsed once: its typed rows
+    land in a table that every report follows. Returns one row per report: name,
     snapshot folder and rows in its final snapshot."""
     work = work_dir(spark, "stream-all")
-    queries = start_all_reports(stream_flights(spark, topic_of(tables_dir)), work, DRAIN)
+    land_rows(stream_flights(spark, topic_of(tables_dir)), f"{work}/rows", f"{work}/checkpoint", DRAIN).awaitTermination()
+    queries = start_all_reports(spark.readStream.schema(LANDED_SCHEMA).parquet(f"{work}/rows"), work, DRAIN)
     summary = None
     for report in rr.ALL_REPORTS:
         queries[report.name].awaitTermination()

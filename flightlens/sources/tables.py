@@ -39,8 +39,11 @@ def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FLIGHT_RECORDS).select(*FLIGHT_COLUMNS)
 
 
-def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Clean flight CSV files, fields bound by position to the fixed schema.
+def read_flights_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Clean flight CSV files in nested folders, fields bound by position to the fixed schema.
+
+    A quoted field may hold line breaks, so each file is one task. Where none
+    does, ``multi_line=False`` lets large files be split.
 
     Header lines may appear anywhere (a file per source, concatenated files,
     replays). They parse as a row with NULL in every number and date and are
@@ -51,6 +54,10 @@ def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(FLIGHT_TEXT_SCHEMA)
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
+        .option("multiLine", str(multi_line).lower())
+        .option("recursiveFileLookup", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return text.where(~F.col("day_of_week").eqNullSafe("DayOfWeek")).select(

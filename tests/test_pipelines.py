@@ -11,9 +11,11 @@ from rowset import rows
 from pyspark.sql import functions as F
 
 from flightlens.jobs import pipelines as jp
+from flightlens.jobs.answers import BATCH_QUESTIONS, answer_flight_files, best_connections_for_requests
 from flightlens.plans import publish as pub
 from flightlens.plans import questions as q
 from flightlens.plans import reports as rep
+from flightlens.plans.answers import answer_rows
 from flightlens.plans.solve import solve_all
 from flightlens.schema import CARRIER_ITEM_SCHEMA, FLIGHT_COLUMNS, HEADER_FIELDS
 from flightlens.sources import archives as ar
@@ -35,12 +37,24 @@ def test_solve_all_matches_single_questions(spark, sf001, scratch):
     assert rows(trips) == rows(pub.keyed_items(q.best_two_leg_trips(flights), pub.TRIP_ITEMS))
 
 
-def test_shared_scan_gives_the_same_answers(spark, sf0001, scratch):
+def test_answers_from_csv_files_equal_those_from_the_table(spark, sf0001, scratch):
     flights = read_flights(spark, sf0001)
-    a = solve_all(spark, flights, f"{scratch}/a", share_scan=True)
-    b = solve_all(spark, flights, f"{scratch}/b", share_scan=False)
-    for (_, pa), (_, pb) in zip(a.items(), b.items()):
-        assert rows(read_lines(spark, pa)) == rows(read_lines(spark, pb))
+    text = flights.select(*[F.col(c).cast("string").alias(c) for c in FLIGHT_COLUMNS])
+    text.repartition(3).write.options(escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(f"{scratch}/csv")
+    assert rows(answer_flight_files(spark, f"{scratch}/csv")) == rows(answer_rows(flights, BATCH_QUESTIONS))
+
+
+def test_best_connections_for_requests(spark, sf0001):
+    trips = {}
+    for t in q.best_two_leg_trips(read_flights(spark, sf0001)).collect():
+        trips.setdefault((t["x_airport"], t["z_airport"]), []).append((t["delay"], t["flight_date"], t["y_airport"]))
+    want = sorted(
+        (r["request_id"], *min(trips[r["origin"], r["other_key"]]))
+        for r in read_table(spark, sf0001, "lookup_requests").collect()
+        if r["item_table"] != "carrier_origin_items" and (r["origin"], r["other_key"]) in trips
+    )
+    got = best_connections_for_requests(spark, sf0001).select("request_id", "delay", "flight_date", "y_airport").collect()
+    assert sorted(map(tuple, got)) == want
 
 
 def test_publish_all_results(spark, sf0001):

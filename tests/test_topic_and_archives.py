@@ -33,6 +33,13 @@ def test_topic_of_many_part_files_is_read_whole(spark, scratch):
     assert [tuple(r) for r in streams.stream_weekday_arrival_delays(spark, scratch).collect()] == [(1, 10.0)]
 
 
+def test_rejected_messages_name_their_fields(spark, scratch):
+    # Invented damage: a missing delay, junk, and a complete line.
+    write_topic(spark, scratch, [HEADER_LINE, LINE.format(1, 7, "", "abc"), "junk", LINE.format(1, 8, "1.00", "2.00")], 2)
+    got = {r["msg_offset"]: r["bad_columns"] for r in streams.stream_rejected_messages(spark, scratch).collect()}
+    assert set(got) == {1, 2} and got[1] == "dep_delay,arr_delay" and got[2].startswith("day_of_week,flight_date,carrier")
+
+
 def test_damaged_messages_give_null_fields(spark):
     # Numbers in forms that only a programming language takes, and a line of 25,000 fields.
     bad = ["5D", "12f", "0x1p3", "Infinity", "NaN", "1e5x"]
