@@ -1,7 +1,7 @@
 """Toxic documents, found by sentence.
 
 Only whole documents carry labels, but a few sentences make a document toxic.
-Each sentence gets a probability from its words; a document is clean if all
+Each sentence gets a probability from its words and their beginnings; a document is clean if all
 of its sentences are, so its probability is a noisy-or of theirs. Training
 fits the word weights to the document labels through that noisy-or, and the
 same weights then point to the offending sentences.
@@ -24,7 +24,9 @@ from flightlens.llm.words import Words, hash_words, slices
 BUCKETS_LOG2 = 20
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
+def _buckets(words: Words) -> np.ndarray:
+    """Two features for each word in turn: itself and its beginning."""
+    hashes = np.stack([words.hashes, words.beginnings()], 1).ravel()
     return (hashes >> np.uint64(64 - BUCKETS_LOG2)).astype(np.int64)
 
 
@@ -47,8 +49,8 @@ def _word_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for part in slices(batch, "text"):
             words = hash_words(part.column("text"))
-            owner = np.repeat(np.arange(len(part)), np.diff(words.bounds))
-            pairs = np.unique((owner << BUCKETS_LOG2) | _buckets(words.hashes))
+            owner = np.repeat(np.arange(len(part)), 2 * np.diff(words.bounds))
+            pairs = np.unique((owner << BUCKETS_LOG2) | _buckets(words))
             labels = part.column("label").to_numpy(zero_copy_only=False)[pairs >> BUCKETS_LOG2]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(labels.astype(np.int32)), pa.array((pairs & ((1 << BUCKETS_LOG2) - 1)).astype(np.int32))], ["label", "bucket"])
@@ -64,10 +66,10 @@ def _told_sentences(chosen: np.ndarray):
             for part in slices(batch, "text"):
                 words = hash_words(part.column("text"))
                 firsts, of_text = words.sentences()
-                feature = number[_buckets(words.hashes)]
+                feature = number[_buckets(words)]
                 at = np.flatnonzero(feature >= 0)
-                sentence = np.searchsorted(firsts, at, side="right") - 1
-                cuts = pa.array(np.searchsorted(at, words.bounds).astype(np.int32))
+                sentence = np.searchsorted(firsts, at // 2, side="right") - 1
+                cuts = pa.array(np.searchsorted(at, 2 * words.bounds).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
                     part.column("label").cast(pa.int32()), part.column("weight").cast(pa.float64()),
                     pa.array(np.diff(of_text)),
@@ -143,7 +145,7 @@ def _texts(batches: Iterator[pa.RecordBatch], model: SentenceModel) -> Iterator[
         for part in slices(batch, "text"):
             words = hash_words(part.column("text"))
             firsts, of_text = words.sentences()
-            z = model.bias + (np.add.reduceat(table[_buckets(words.hashes)], firsts) if len(firsts) else np.zeros(0))
+            z = model.bias + (np.add.reduceat(table[_buckets(words)], 2 * firsts) if len(firsts) else np.zeros(0))
             clean = np.r_[0.0, np.cumsum(np.logaddexp(0, z))][of_text]
             yield part, words, firsts, z, of_text, -np.expm1(-np.diff(clean))
 

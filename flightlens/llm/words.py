@@ -59,6 +59,15 @@ class Words:
     data: np.ndarray
     offsets: np.ndarray
 
+    def beginnings(self, size: int = 4) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of each word, shared by the forms of a stem."""
+        if not len(self.begins):
+            return self.hashes
+        powers, inverse = _powers(len(self.data))
+        sums = np.r_[np.uint64(0), np.cumsum(_CODES[self.data] * powers, dtype=np.uint64)]
+        ends = np.minimum(self.begins + size, np.r_[self.begins[1:], len(self.data)])
+        return mix(((sums[ends] - sums[self.begins]) * inverse[self.begins]) ^ BASE)
+
     def sentences(self) -> tuple[np.ndarray, np.ndarray]:
         """First words of the sentences that have words, and for each text its first sentence (one more at the end)."""
         if not len(self.hashes):
