@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def committed_subfolders(spark: SparkSession, root: str, pattern: str) -> list[str]:
@@ -35,19 +36,6 @@ def committed_subfolders(spark: SparkSession, root: str, pattern: str) -> list[s
     return sorted(status.getPath().getParent().getName() for status in (found or []))
 
 
-def list_subfolders(spark: SparkSession, root: str, pattern: str) -> list[str]:
-    """Paths of the subfolders of ``root`` matching ``pattern`` (any depth
-    the pattern names), listed through the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}"))
-    return sorted(str(status.getPath()) for status in (found or []) if status.isDirectory())
-
-
 def upsert(current: DataFrame, fresh: DataFrame, keys: Sequence[str] = ("col_id",)) -> DataFrame:
     """``current`` with every item of ``fresh`` put by key.
 
@@ -102,6 +90,46 @@ class VersionedTable:
         return self.write(merged, version)
 
 
+class ChangeTable:
+    """A keyed table stored as its changes: of each key the newest row counts.
+
+    A version is a folder of the rows that it changed. Writing it again (a
+    retried stream batch) reads only older versions, so retries are harmless.
+    Now and then the whole table is written too, and reads start from there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
+        self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
+
+    def path(self, version: int, kind: str = "changes") -> str:
+        return f"{self.root}/kind={kind}/v={version:09d}"
+
+    def versions(self, kind: str = "changes") -> list[int]:
+        """Committed versions, ascending."""
+        return [int(name.split("=", 1)[1]) for name in committed_subfolders(self.spark, f"{self.root}/kind={kind}", "v=*")]
+
+    def put(self, rows: DataFrame, version: int) -> DataFrame:
+        """Write the changed ``rows`` as ``version`` and return them as read back."""
+        rows.select(self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+        return self.spark.read.schema(self.schema).parquet(self.path(version))
+
+    def read(self, below: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the version ``below``."""
+        old = lambda kind: [v for v in self.versions(kind) if below is None or v < below]
+        whole = old("whole")[-1:]
+        paths = [self.path(v, "whole") for v in whole] + [self.path(v) for v in old("changes") if v > max(whole, default=-1)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("v", T.IntegerType())])).option("basePath", self.root).parquet(*paths)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("v")))
+        return rows.withColumn("age", age).where("age = 1").select(self.schema.fieldNames())
+
+    def compact(self, below: int) -> None:
+        """Write the whole table as it stood before the version ``below``, once."""
+        if below - 1 not in self.versions("whole"):
+            self.read(below).write.mode("overwrite").parquet(self.path(below - 1, "whole"))
+
+
 def lookup_by_key(items: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Items whose ``keys`` equal a request's, one row per (request, item).
 

@@ -10,13 +10,14 @@ from rowset import rows
 from pyspark.sql import functions as F
 
 from flightlens.operators.serving import VersionedTable, upsert
+from flightlens.operators.trips import best_legs, leg_candidates
 from flightlens.plans import questions as q
 from flightlens.plans.publish import ROUTE_ITEMS, TRIP_ITEMS, keyed_items
 from flightlens.schema import HEADER_LINE
 from flightlens.sources.messages import flight_messages_to_rows
 from flightlens.sources.tables import read_table
 from flightlens.streaming import reports as rr
-from flightlens.streaming.publish import TripStore, stream_publish_route_delays, stream_trip_updates
+from flightlens.streaming.publish import LEG_SCHEMA, TripStore, stream_publish_route_delays, stream_trip_updates
 from flightlens.streaming.sinks import latest_snapshot, stream_snapshots
 from flightlens.streaming.source import TopicSource, stream_flights
 
@@ -88,10 +89,9 @@ def test_route_publishing_stream(spark, split_topic, sf0001, scratch):
     assert rows(serving.read()) == rows(expected)
 
 
-@pytest.mark.parametrize("period", ["month", "day"])
-def test_trip_store_updates_touched_periods(spark, split_topic, scratch, period):
+def test_trip_store_follows_the_topic(spark, split_topic, scratch):
     folder, parsed = split_topic
-    store = TripStore(spark, f"{scratch}/store", period=period)
+    store = TripStore(spark, f"{scratch}/store")
     source = TopicSource(path=folder, files_per_batch=1)
     stream_trip_updates(stream_flights(spark, source), store, f"{scratch}/ckpt", DRAIN).awaitTermination()
     expected = keyed_items(q.best_two_leg_trips(parsed), TRIP_ITEMS)
@@ -100,7 +100,7 @@ def test_trip_store_updates_touched_periods(spark, split_topic, scratch, period)
     assert items.groupBy("col_id").count().where(F.col("count") > 1).count() == 0
 
 
-def test_refresh_rewrites_only_touched_dates(spark, scratch):
+def test_a_new_leg_writes_only_its_own_trips(spark, scratch):
     from flightlens.schema import FLIGHT_SCHEMA
 
     def flight(date, carrier, num, o, d, t, arr):
@@ -109,20 +109,33 @@ def test_refresh_rewrites_only_touched_dates(spark, scratch):
     stored = spark.createDataFrame([
         flight(dt.date(2008, 1, 1), "AA", "10", "AAA", "BBB", "0800", 20.0),
         flight(dt.date(2008, 1, 3), "UA", "50", "BBB", "CCC", "1300", 8.0),
+        flight(dt.date(2008, 1, 1), "AA", "12", "DDD", "BBB", "0900", 7.0),
         flight(dt.date(2008, 1, 5), "AA", "11", "AAA", "BBB", "0800", 1.0),
         flight(dt.date(2008, 1, 7), "UA", "51", "BBB", "CCC", "1300", 2.0),
     ], FLIGHT_SCHEMA)
     store = TripStore(spark, f"{scratch}/store")
     store.seed(stored)
     before = {r.col_id: r.delay for r in store.read_items().collect()}
-    assert before == {"2008-01-01:AAA:BBB:CCC": 28.0, "2008-01-05:AAA:BBB:CCC": 3.0}
+    assert before == {"2008-01-01:AAA:BBB:CCC": 28.0, "2008-01-01:DDD:BBB:CCC": 15.0, "2008-01-05:AAA:BBB:CCC": 3.0}
 
     topic = f"{scratch}/topic"
     _publish(spark, topic, ["2,2008-01-01,UA,20,AAA,BBB,1159,-3.00,1400,-5.00,1.00"], 0)
     stream_trip_updates(stream_flights(spark, TopicSource(path=topic)), store, f"{scratch}/ckpt", DRAIN).awaitTermination()
     after = {r.col_id: (r.leg1_flight, r.delay) for r in store.read_items().collect()}
-    assert after == {"2008-01-01:AAA:BBB:CCC": ("UA-20", 3.0), "2008-01-05:AAA:BBB:CCC": ("AA-11", 3.0)}
-    assert [p.name for p in Path(f"{scratch}/store/trips/v=000000001").glob("period=*")] == ["period=2008-01-01"]
+    assert after == {"2008-01-01:AAA:BBB:CCC": ("UA-20", 3.0), "2008-01-01:DDD:BBB:CCC": ("AA-12", 15.0), "2008-01-05:AAA:BBB:CCC": ("AA-11", 3.0)}
+    written = lambda version: [r.col_id for r in spark.read.parquet(store.trips.path(version)).collect()]
+    assert written(1) == ["2008-01-01:AAA:BBB:CCC"]
+
+    # A better second leg, then the same version once more, as after a lost batch.
+    second = spark.createDataFrame([(2, "BBB", "CCC", dt.date(2008, 1, 1), "UA-52", "1400", 1.0)], LEG_SCHEMA)
+    for _ in range(2):
+        store.add_legs(second, 2)
+        store.compact(2)
+        assert sorted(written(2)) == ["2008-01-01:AAA:BBB:CCC", "2008-01-01:DDD:BBB:CCC"]
+        assert {r.col_id: r.delay for r in store.read_items().collect()} == {
+            "2008-01-01:AAA:BBB:CCC": -4.0, "2008-01-01:DDD:BBB:CCC": 8.0, "2008-01-05:AAA:BBB:CCC": 3.0}
+    store.add_legs(second, 3)
+    assert written(3) == []
 
 
 def test_replayed_lines_parse_back_to_the_stored_rows(spark, sf0001):
@@ -169,11 +182,10 @@ def test_compacted_leg_log_gives_the_same_trips(spark, split_topic, scratch):
     source = TopicSource(path=folder, files_per_batch=1)
     query = stream_trip_updates(stream_flights(spark, source), store, f"{scratch}/ckpt", DRAIN, compact_every=2)
     query.awaitTermination()
-    assert (Path(scratch) / "store" / "leg_base" / "b=000000002" / "_SUCCESS").exists()
-    assert (Path(scratch) / "store" / "trip_base" / "b=000000002" / "_SUCCESS").exists()
+    assert store.legs.versions("whole") == store.trips.versions("whole") == [1]
     expected = keyed_items(q.best_two_leg_trips(parsed), TRIP_ITEMS)
     assert rows(store.read_items()) == rows(expected)
-    assert rows(store.current_legs().drop("period")) != []
+    assert rows(store.legs.read()) == rows(best_legs(leg_candidates(parsed)))
 
 
 def test_landed_rows_survive_a_restart_exactly_once(spark, scratch):
