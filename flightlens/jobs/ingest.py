@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.config import work_dir
+from flightlens.schema import FLIGHT_COLUMNS
 from flightlens.sources import archives as ar
 from flightlens.sources.tables import ARCHIVES, read_table
 
@@ -22,8 +24,8 @@ class CleaningRun:
     inventory: str
 
 
-def run_cleaning(spark: SparkSession, archives: DataFrame, out_dir: str) -> CleaningRun:
-    """The cleaning job: parse every archive once, then write the clean CSV
+def run_cleaning(spark: SparkSession, archives: DataFrame, out_dir: str, zipped: bool = True) -> CleaningRun:
+    """The cleaning job: parse every archive (or CSV file, if not ``zipped``) once, then write the clean CSV
     files and the reports of unreadable archives, member counts and clean
     file sizes.
 
@@ -38,7 +40,7 @@ def run_cleaning(spark: SparkSession, archives: DataFrame, out_dir: str) -> Clea
         sizes=f"{out_dir}/clean_sizes",
         inventory=f"{out_dir}/inventory",
     )
-    ar.parse_archives(archives).write.mode("errorifexists").parquet(run.parsed)
+    ar.parse_archives(archives, zipped).write.mode("errorifexists").parquet(run.parsed)
     parsed = spark.read.parquet(run.parsed)
     ar.write_clean_csv(parsed, run.clean_csv)
     ar.unreadable_archives(parsed).write.mode("errorifexists").parquet(run.unreadable)
@@ -81,3 +83,26 @@ def csv_member_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_file_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes per clean CSV file with a running total."""
     return ar.clean_file_sizes(_parsed(spark, tables_dir))
+
+
+def clean_archive_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the ZIP archives in a folder and account for each.
+
+    ``tables_dir`` is that folder; archives may lie in folders below it.
+    Clean files and reports go below ``out_dir``, or a fresh work folder.
+    Paths in the result start at the folder.
+    """
+    archives = ar.list_archives(spark, tables_dir)
+    run = run_cleaning(spark, archives, out_dir or work_dir(spark, "clean-folder"))
+    return ar.archive_accounts(archives, spark.read.parquet(run.parsed))
+
+
+def clean_unpacked_csvs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the on-time CSV files in a folder, each bound by its own header.
+
+    ``tables_dir`` is that folder; files may lie in folders below it. Returns
+    the kept records with csv_file, the file's path from the folder on.
+    """
+    files = ar.list_files(spark, tables_dir, "*.[cC][sS][vV]")
+    run = run_cleaning(spark, files, out_dir or work_dir(spark, "clean-csvs"), zipped=False)
+    return ar.clean_rows(spark.read.parquet(run.parsed)).select(F.concat_ws("/", F.nullif("archive_path", F.lit("")), "member").alias("csv_file"), *FLIGHT_COLUMNS)

@@ -44,21 +44,25 @@ PARSED_SCHEMA = T.StructType([
 ROWS_PER_BATCH = 50_000
 
 
-def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``.zip`` file (any case) below ``root``, in nested folders.
+def list_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """Every file below ``root``, in nested folders, whose name matches ``glob``.
 
-    Columns: path, modification_time, length, content.
+    Columns: path (from ``root`` on), modificationTime, length, content.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.[zZ][iI][pP]")
-        .load(root)
-    )
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    full = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(root)
+    return files.withColumn("path", F.substr("path", F.lit(len(full.rstrip("/")) + 2)))
+
+
+def list_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``.zip`` file (any case) below ``root``; columns as in ``list_files``."""
+    return list_files(spark, root, "*.[zZ][iI][pP]")
 
 
-def _archive_parser(kept_fields: list[str], rows_per_batch: int):
-    """Build the per-partition parser. The function is defined here so it is
+def _archive_parser(kept_fields: list[str], rows_per_batch: int, zipped: bool = True):
+    """Build the per-partition parser of archives or, if not ``zipped``, of
+    CSV files, whose headers must name all kept fields. The function is defined here so it is
     shipped to executors by value and needs only the standard library and
     pandas there."""
 
@@ -84,11 +88,15 @@ def _archive_parser(kept_fields: list[str], rows_per_batch: int):
             for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
                 members = []
                 try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                        for info in zf.infolist():
-                            data = zf.read(info)  # raises on a bad checksum
-                            if info.filename.lower().endswith(".csv"):
-                                members.append((info.filename, data))
+                    if not zipped:
+                        path, _, name = path.rpartition("/")
+                        members.append((name, content))
+                    else:
+                        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                            for info in zf.infolist():
+                                data = zf.read(info)  # raises on a bad checksum
+                                if info.filename.lower().endswith(".csv"):
+                                    members.append((info.filename, data))
                 except Exception:
                     rows.append(("unreadable", path, None, None, length) + (None,) * len(kept_fields))
                     continue
@@ -112,6 +120,8 @@ def _archive_parser(kept_fields: list[str], rows_per_batch: int):
                         if header is None:
                             header = rec
                             index = [header.index(f) if f in header else None for f in kept_fields]
+                            if not zipped and None in index:
+                                raise ValueError(f"{path}/{name} has no column {kept_fields[index.index(None)]}")
                             continue
                         count += 1
                         values = tuple(
@@ -129,10 +139,15 @@ def _archive_parser(kept_fields: list[str], rows_per_batch: int):
     return parse
 
 
-def parse_archives(archives: DataFrame) -> DataFrame:
+def parse_archives(archives: DataFrame, zipped: bool = True) -> DataFrame:
     """Open every archive once and emit record, member and unreadable rows
-    (see the module docstring). Only path, length and content are read."""
-    parser = _archive_parser(list(HEADER_FIELDS), ROWS_PER_BATCH)
+    (see the module docstring). Only path, length and content are read.
+
+    If not ``zipped``, the files are CSV files: the folder stands for the
+    archive and the file for its member. A header that lacks a kept field is
+    then an error that names both.
+    """
+    parser = _archive_parser(list(HEADER_FIELDS), ROWS_PER_BATCH, zipped)
     renamed = [F.col(str(i)).alias(c) for i, c in enumerate(FLIGHT_COLUMNS)]
     raw_schema = T.StructType([
         *PARSED_SCHEMA.fields[:5],
@@ -213,6 +228,24 @@ def clean_file_sizes(parsed: DataFrame) -> DataFrame:
     return running_total(sizes, ["archive_path", "member"], "bytes", "running_bytes")
 
 
+def archive_accounts(archives: DataFrame, parsed: DataFrame) -> DataFrame:
+    """What cleaning made of each archive, those without CSV members included.
+
+    Columns: path, readable, csv_files, kept_rows, dropped_rows, clean_bytes.
+    """
+    size = F.when(is_clean(), F.octet_length(clean_line()) + 2).when(F.col("kind") == "member", len(HEADER_LINE.encode("utf-8")) + 2)
+    counted = {
+        "csv_files": F.count_if(F.col("kind") == "member"),
+        "kept_rows": F.count_if(is_clean()),
+        "dropped_rows": F.count_if(F.col("kind") == "record") - F.count_if(is_clean()),
+        "clean_bytes": F.sum(size),
+    }
+    found = parsed.groupBy(F.col("archive_path").alias("path")).agg(
+        F.bool_or(F.col("kind") == "unreadable").alias("unreadable"), *(value.alias(name) for name, value in counted.items()))
+    return archives.select("path").join(found, "path", "left").select(
+        "path", (~F.coalesce("unreadable", F.lit(False))).alias("readable"), *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counted))
+
+
 def clean_file_name() -> F.Column:
     """A folder-safe name for the clean file of a member: the last 100
     characters of archive path and member joined, every character outside [A-Za-z0-9._-] replaced by '_',

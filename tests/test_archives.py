@@ -5,12 +5,13 @@ from __future__ import annotations
 import csv
 import io
 import os
+import shutil
 import zipfile
 from pathlib import Path
 
 import pytest
 
-from flightlens.jobs.ingest import run_cleaning
+from flightlens.jobs.ingest import clean_archive_folder, clean_unpacked_csvs, run_cleaning
 from flightlens.schema import FLIGHT_COLUMNS, HEADER_FIELDS
 from flightlens.sources import archives as ar
 
@@ -140,30 +141,36 @@ def test_clean_files_match_reported_sizes(spark, archive_tree, scratch):
     assert b'"Q""X"' in one and b",  ," in one
 
 
-def test_csv_tree_binds_each_file_by_its_header(spark, tmp_path):
-    from flightlens.sources.csv_tree import clean_text_rows, file_sizes, read_csv_by_header
-
+def test_unpacked_files_bind_to_their_own_headers(spark, tmp_path, scratch):
     (tmp_path / "a" / "b").mkdir(parents=True)
     recs = [_record(i) for i in range(3)] + [_record(3, ArrTime="")]
-    (tmp_path / "a" / "one.csv").write_bytes(_member(WIDE, recs, crlf=True))
+    (tmp_path / "one.csv").write_bytes(_member(WIDE, recs, crlf=True))
     reordered = list(reversed(WIDE))
-    recs2 = [_record(10 + i, Dest="CCC", OriginCityName='Quincy, "MA"') for i in range(2)]
-    data = _member(reordered, recs2, crlf=False) + _member(reordered, [_record(12, Dest="DDD")], crlf=False)
-    (tmp_path / "a" / "b" / "TWO.CSV").write_bytes(data)
+    recs2 = [_record(10 + i, Dest="CCC", OriginCityName='Quincy, "MA"\nUSA') for i in range(2)]
+    (tmp_path / "a" / "b" / "TWO.CSV").write_bytes(_member(reordered, recs2, crlf=False))
     (tmp_path / "a" / "notes.txt").write_text("x")
+    got = sorted(tuple(r) for r in clean_unpacked_csvs(spark, str(tmp_path), f"{scratch}/out").collect())
+    files = {"one.csv": recs[:3], "a/b/TWO.CSV": recs2}
+    assert got == sorted((name, *(r[c] for c in HEADER_FIELDS)) for name, rs in files.items() for r in rs)
+    assert len(list(Path(f"{scratch}/out/clean").glob("source_file=*/part-*.csv"))) == 2
+
+    (tmp_path / "a" / "three.csv").write_bytes(_member([c for c in WIDE if c != "ArrTime"], recs, crlf=True))
+    with pytest.raises(Exception, match="a/three.csv has no column ArrTime"):
+        clean_unpacked_csvs(spark, str(tmp_path)).collect()
 
-    got = read_csv_by_header(spark, str(tmp_path))
-    assert got.count() == 7
-    dests = sorted(r.dest for r in got.collect())
-    assert dests == ["BBB"] * 4 + ["CCC", "CCC", "DDD"]
-    carriers = {r.carrier for r in got.collect()}
-    assert carriers == {"AA"}
-    assert got.where("arr_time IS NULL").count() == 1
-    assert clean_text_rows(got).count() == 6
-    sizes = file_sizes(spark, str(tmp_path), "*.[cC][sS][vV]").orderBy("path").collect()
-    assert [r.bytes for r in sizes] == [len((tmp_path / "a" / "b" / "TWO.CSV").read_bytes()),
-                                        len((tmp_path / "a" / "one.csv").read_bytes())]
-    assert sizes[1].running_bytes == sizes[0].bytes + sizes[1].bytes
+
+def test_every_archive_of_a_folder_is_accounted_for(spark, archive_tree, tmp_path, scratch):
+    root = tmp_path / "landing"
+    shutil.copytree(archive_tree, root)
+    with zipfile.ZipFile(root / "2008" / "a" / "texts.zip", "w") as z:
+        z.writestr("readme.txt", "no flights")
+    found = {r.path: tuple(r)[1:] for r in clean_archive_folder(spark, str(root), f"{scratch}/out").collect()}
+    written = {f.parent.name: f.stat().st_size for f in Path(f"{scratch}/out/clean").glob("source_file=*/part-*.csv")}
+    size = lambda member: next(n for name, n in written.items() if member in name)
+    assert len(written) == 2
+    assert found == {
+        "2008/a/one.zip": (True, 1, 7, 1, size("one.csv")), "2008/b/TWO.ZIP": (True, 1, 4, 0, size("two.CSV")),
+        "2008/a/texts.zip": (True, 0, 0, 0, 0), "2008/three.zip": (False, 0, 0, 0, 0)}
 
 
 def test_member_with_no_kept_record_gets_a_header_only_file(spark, tmp_path, scratch):

@@ -4,14 +4,11 @@ import io
 import math
 import zipfile
 
-import pytest
-from pyspark.sql import functions as F
-
 from flightlens.functions import key_id, shortest_decimal
 from flightlens.jobs import streams
-from flightlens.schema import HEADER_LINE
+from flightlens.jobs.ingest import clean_unpacked_csvs
+from flightlens.schema import HEADER_FIELDS, HEADER_LINE
 from flightlens.sources.archives import archive_rows, clean_file_name, member_inventory, parse_archives
-from flightlens.sources.csv_tree import read_csv_by_header
 from flightlens.sources.messages import parse_flight_lines
 
 LINE = "1,2008-01-0{},AA,{},AAA,BBB,0900,{},1000,{},1.00"
@@ -83,11 +80,7 @@ def test_archive_text_is_read_as_written(spark):
     assert len(parsed.where("kind = 'member'").select(clean_file_name()).first()[0]) < 130
 
 
-def test_csv_tree_reads_wide_files_and_reports_missing_columns(spark, tmp_path):
-    names = HEADER_LINE.split(",")
-    wide = ",".join([*(f"x{i}" for i in range(300)), *names])
-    (tmp_path / "wide.csv").write_text(f"{wide}\n{',' * 300}{LINE.format(1, 7, '5.00', '6.00')}\n")
-    assert [r["flight_num"] for r in read_csv_by_header(spark, str(tmp_path)).collect()] == ["7"]
-    (tmp_path / "short.csv").write_text(",".join(names[:-1]) + "\n1,2\n")
-    with pytest.raises(Exception, match="short.csv"):
-        read_csv_by_header(spark, str(tmp_path)).where(F.col("flight_num").isNotNull()).collect()
+def test_unpacked_files_may_have_any_number_of_columns(spark, tmp_path):
+    names = [*(f"x{i}" for i in range(300)), *HEADER_FIELDS]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(["7"] * len(names)) + "\n")
+    assert [r["flight_num"] for r in clean_unpacked_csvs(spark, str(tmp_path)).collect()] == ["7"]
