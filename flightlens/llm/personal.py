@@ -1,8 +1,8 @@
 """Personal data in texts: e-mail addresses, IP addresses, card and phone numbers.
 
 Patterns find what is well-formed. A character tagger, trained on spans that
-the patterns are sure of, adds what they miss, such as a card number with a
-mistyped digit. It reads overlapping windows around digits and @ signs, since
+the patterns are sure of, adds what they miss, such as a card number right
+behind a phone number, which a pattern takes for one long number. It reads overlapping windows around digits and @ signs, since
 every kind contains one of them; each character takes its tag from the window
 in which it stands most centrally, so spans are whole wherever windows end.
 """
@@ -115,35 +115,67 @@ def reconcile(starts: np.ndarray, tags: np.ndarray) -> list[Span]:
 
 
 def plausible(text: str, span: Span) -> bool:
-    """Whether an added span could be of its kind at all: within the text, with an @ or enough digits, and no part of a longer word."""
+    """Whether an added span is right by itself: within the text, no part of a longer word, and with the numbers of its kind."""
     kind, start, end = span
-    if start < 0 or end > len(text):
+    if start < 0 or end > len(text) or (start and text[start - 1].isalnum()) or (end < len(text) and text[end].isalnum()):
         return False
     inside = text[start:end]
-    digits = sum(c in "0123456789" for c in inside)
-    enough = {"email": "@" in inside[1:-1], "ip": digits >= 4 and inside.count(".") >= 3, "card": 13 <= digits <= 19, "phone": 9 <= digits <= 15}[kind]
-    return enough and not (start and text[start - 1].isalnum()) and not (end < len(text) and text[end].isalnum())
+    if kind == "email":  # with letters that the pattern does not know
+        name, _, domain = inside.rpartition("@")
+        return bool(name) and DOMAIN.fullmatch(domain) is not None
+    if kind == "phone":  # without a country code too
+        return not inside.isdigit() and 10 <= sum(c in "0123456789" for c in inside) <= 15
+    return (kind, 0, len(inside)) in base_spans(inside)
 
 
-def fit_tagger(labelled: DataFrame, rows: int = 4_000, steps: int = 400) -> tagger.Params | None:
+def tagged(text: str, spans: list[Span]) -> np.ndarray:
+    """The tag of each character."""
+    tags = np.zeros(len(text), np.uint8)
+    for kind, start, end in spans:
+        tags[start:end] = 2 + 2 * KINDS.index(kind)
+        tags[start] -= 1
+    return tags
+
+
+def drawn_together(text: str, span: Span, others: list[tuple[str, str]]) -> tuple[str, list[Span]]:
+    """The words around a span, with ``others`` (kind, item) put right before it, and where all items stand then."""
+    kind, start, end = span
+    joined, spans = re.search(r"[^0-9@.]*$", text[max(start - WINDOW, 0) : start]).group(), []
+    for name, item in [*others, (kind, text[start:end])]:
+        spans.append((name, len(joined), len(joined) + len(item)))
+        joined += item + " "
+    return joined[:-1] + re.match(r"[^0-9@.]*", text[end : end + WINDOW]).group(), spans
+
+
+def training_windows(rows: Iterator[tuple[str, list[Span], list[Span]]], per_text: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Classes and tags of windows of each text (text, spans, doubtful), and of its items drawn together with earlier ones."""
+    recent: list[tuple[str, str]] = []
+    for text, spans, doubtful in rows:
+        starts = windows(text)
+        starts = starts[:: max(-(-len(starts) // per_text), 1)]
+        starts = starts[~cut(tagged(text, doubtful), starts, 0).any(1)]
+        yield cut(classes(text), starts, 32), cut(tagged(text, spans), starts, 0)
+        for span in spans[:per_text]:
+            joined, places = drawn_together(text, span, recent)
+            starts = windows(joined)
+            yield cut(classes(joined), starts, 32), cut(tagged(joined, places), starts, 0)
+            recent = [*recent[-1:], (span[0], text[span[1] : span[2]])]
+
+
+def fit_tagger(labelled: DataFrame, rows: int = 4_000, per_text: int = 50, steps: int = 400) -> tagger.Params | None:
     """Train on windows of at most ``rows`` texts of ``labelled`` (text, spans, doubtful).
 
     spans has kind, start and end. Windows that touch a ``doubtful`` stretch
-    (start and end) are left out. Without any span the result is None.
+    (the same columns) are left out. Of a text with more than ``per_text``
+    windows, as many are taken at even distances. Without any span the result
+    is None.
     """
 
     def windowed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plain = lambda spans: [(s["kind"], s["start"], s["end"]) for s in spans]
         for frame in frames:
-            for text, spans, doubtful in zip(frame["text"], frame["spans"], frame["doubtful"]):
-                tags, unsure = np.zeros(len(text), np.uint8), np.zeros(len(text), np.uint8)
-                for span in spans:
-                    tags[span["start"] : span["end"]] = 2 + 2 * KINDS.index(span["kind"])
-                    tags[span["start"]] -= 1
-                for span in doubtful:
-                    unsure[span["start"] : span["end"]] = 1
-                starts = windows(text)[:50]
-                kept = ~cut(unsure, starts, 0).any(1)
-                yield pd.DataFrame({"x": [w.astype(np.uint8).tobytes() for w in cut(classes(text), starts, 32)[kept]], "y": [w.astype(np.uint8).tobytes() for w in cut(tags, starts, 0)[kept]]})
+            for x, y in training_windows(zip(frame["text"], frame["spans"].map(plain), frame["doubtful"].map(plain)), per_text):
+                yield pd.DataFrame({"x": [w.astype(np.uint8).tobytes() for w in x], "y": [w.astype(np.uint8).tobytes() for w in y]})
 
     sample = labelled.where(F.size("spans") > 0).orderBy(F.xxhash64("text"), "text").limit(rows)
     found = sample.mapInPandas(windowed, "x binary, y binary").toPandas()

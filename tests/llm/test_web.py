@@ -88,15 +88,18 @@ def test_personal_data(spark):
         texts.append(" ".join(part for item in items for part in (filler(), item)) + " " + filler())
     wrong = str(card())
     wrong = wrong[:-1] + str((int(wrong[-1]) + 1) % 10)
-    rows = [*enumerate(texts), (1000, None), (1001, ""), (1002, "a" * 50_000 + "@"), (1003, "1" * 50_000), (1004, f"Some words {wrong} and more"), (1005, "Version 4.0 of 1999")]
+    rows = [*enumerate(texts), (1000, None), (1001, ""), (1002, "a" * 50_000 + "@"), (1003, "1" * 50_000), (1004, f"Some words {wrong} and more"), (1005, "Version 4.0 of 1999"),
+            (1006, f"Call +1 (555) 555-0199 {card()} or {card()} 10.0.0.9 now")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     params = personal.fit_tagger(personal.pattern_labels(frame.where("doc_id < 400")))
     got = {r["doc_id"]: r for r in personal.find_personal(frame, params).collect()}
     for i, text in enumerate(texts):
         assert sorted(s["kind"] for s in got[i]["base"]) == ["card", "email", "ip", "phone"]
         assert [text[s["start"]] for s in got[i]["base"] if s["kind"] == "email"] == ["x"]
-    assert [len(got[i]["spans"]) for i in (1000, 1001, 1002, 1003, 1005)] == [0] * 5
-    assert not got[1004]["base"] and [(s["kind"], s["start"], s["end"]) for s in got[1004]["spans"]] == [("card", 11, 27)]
+    assert [len(got[i]["spans"]) for i in (1000, 1001, 1002, 1003, 1004, 1005)] == [0] * 6
+    # The patterns take a phone number and the card behind it for one long number.
+    assert [s["kind"] for s in got[1006]["base"]] == ["ip"]
+    assert [(s["kind"], s["start"], s["end"]) for s in got[1006]["spans"]] == [("phone", 5, 22), ("card", 23, 39), ("card", 43, 59), ("ip", 60, 68)]
     assert personal.fit_tagger(personal.pattern_labels(frame.where("doc_id = 1005"))) is None
     assert personal.find_personal(frame.limit(0), None).count() == 0
 
