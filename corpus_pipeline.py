@@ -38,8 +38,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Move the languages towards their target shares by repeating documents; each stays once at least."""
-    rates = document_rates(docs, labelled_languages(docs, _labels(spark, sf_dir)), TARGETS, total=1.3, least=1.0)
+    """Bring the languages to their target shares by repeating documents; each stays once at least."""
+    rates = document_rates(docs, labelled_languages(docs, _labels(spark, sf_dir)), TARGETS, least=1.0)
     return mix(docs, rates)
 
 

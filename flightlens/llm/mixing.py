@@ -99,13 +99,15 @@ def _dot(posterior: Column, values: Column) -> Column:
     return F.aggregate(F.zip_with(posterior, values, lambda p, v: p * v), F.lit(0.0), lambda a, b: a + b)
 
 
-def fit_rates(members: DataFrame, targets: list[float], total: float = 1.0, least: float = 0.0,
+def fit_rates(members: DataFrame, targets: list[float], total: float | None = None, least: float = 0.0,
               steps: int = 50, tolerance: float = 1e-4) -> tuple[Column, list[float]]:
     """The rate of a row as a column over ``members`` (tokens, posterior), and the domain totals it reaches.
 
     Minimises the squared distance between expected domain tokens and
     ``targets`` (shares of ``total`` times all tokens), with rates of
-    ``least`` or more. Residuals are whitened by the domains' overlap and a
+    ``least`` or more. Without ``total``, the tokens stay as many as they are,
+    or grow until the domain that is most above its target fits at ``least``.
+    Residuals are whitened by the domains' overlap and a
     long text moves no further than a short one, which makes 1 a safe step.
     A row's rate follows from the residuals so far, so only those few numbers
     travel and no rates are stored between steps.
@@ -116,7 +118,11 @@ def fit_rates(members: DataFrame, targets: list[float], total: float = 1.0, leas
     values = np.array([x or 0.0 for x in overlap])
     whiten = np.linalg.pinv(values[: size * size].reshape(size, size))
     now = values[size * size :]
-    goal = np.array(targets) / sum(targets) * now.sum() * total
+    shares = np.array(targets) / sum(targets)
+    if total is None:
+        aimed = shares > 0
+        total = max(1.0, least * (now[aimed] / shares[aimed]).max() / (now.sum() or 1.0))
+    goal = shares * now.sum() * total
     start, moves = max(1.0, least), []
     now = now * start
 
@@ -137,11 +143,12 @@ def fit_rates(members: DataFrame, targets: list[float], total: float = 1.0, leas
     return rate(), now.tolist()
 
 
-def document_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float = 1.0, least: float = 0.0) -> DataFrame:
+def document_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None, least: float = 0.0) -> DataFrame:
     """(doc_id, tokens, posterior, rate) of every row, so that domains get the target shares of tokens.
 
     ``targets`` names each domain of ``labelled`` that shall remain; others
-    aim at 0. Texts without words keep a rate too, which changes no total.
+    aim at 0. ``total`` and ``least`` are those of ``fit_rates``. Texts without
+    words keep a rate too, which changes no total.
     """
     model = fit_domains(documents, labelled)
     members = staged(domain_posteriors(documents, model), "posteriors")
