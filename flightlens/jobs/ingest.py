@@ -25,7 +25,7 @@ class CleaningRun:
 
 
 def run_cleaning(spark: SparkSession, archives: DataFrame, out_dir: str, zipped: bool = True) -> CleaningRun:
-    """The cleaning job: parse every archive (or CSV file, if not ``zipped``) once, then write the clean CSV
+    """The cleaning job: parse every archive (or the lines of CSV files, if not ``zipped``) once, then write the clean CSV
     files and the reports of unreadable archives, member counts and clean
     file sizes.
 
@@ -103,6 +103,5 @@ def clean_unpacked_csvs(spark: SparkSession, tables_dir: str, out_dir: str | Non
     ``tables_dir`` is that folder; files may lie in folders below it. Returns
     the kept records with csv_file, the file's path from the folder on.
     """
-    files = ar.list_files(spark, tables_dir, "*.[cC][sS][vV]")
-    run = run_cleaning(spark, files, out_dir or work_dir(spark, "clean-csvs"), zipped=False)
+    run = run_cleaning(spark, ar.csv_lines(spark, tables_dir), out_dir or work_dir(spark, "clean-csvs"), zipped=False)
     return ar.clean_rows(spark.read.parquet(run.parsed)).select(F.concat_ws("/", F.nullif("archive_path", F.lit("")), "member").alias("csv_file"), *FLIGHT_COLUMNS)

@@ -44,15 +44,36 @@ PARSED_SCHEMA = T.StructType([
 ROWS_PER_BATCH = 50_000
 
 
+def _below(spark: SparkSession, root: str, path: F.Column) -> F.Column:
+    """A full path from ``root`` on."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    full = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    return F.substr(path, F.lit(len(full.rstrip("/")) + 2))
+
+
 def list_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
     """Every file below ``root``, in nested folders, whose name matches ``glob``.
 
     Columns: path (from ``root`` on), modificationTime, length, content.
     """
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    full = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(root)
-    return files.withColumn("path", F.substr("path", F.lit(len(full.rstrip("/")) + 2)))
+    return files.withColumn("path", _below(spark, root, F.col("path")))
+
+
+def csv_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of every ``.csv`` file (any case) below ``root``, those of a file together and in order.
+
+    Files are read in splits and may be of any size. One with a line that is
+    not UTF-8 is Latin-1; an empty file has no lines.
+    Columns: path (from ``root`` on), encoding, line.
+    """
+    text = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]", lineSep="\n").text(root)
+    # The metadata path is a URL, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = text.select(_below(spark, root, path).alias("path"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"), "value")
+    latin = lines.where(~F.is_valid_utf8("value")).select("path", F.lit("latin-1").alias("other")).distinct()
+    named = lines.join(latin, "path", "left").repartition("path").sortWithinPartitions("path", "start", "place")
+    return named.select("path", F.coalesce("other", F.lit("utf-8")).alias("encoding"), F.col("value").cast("binary").alias("line"))
 
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +83,7 @@ def list_archives(spark: SparkSession, root: str) -> DataFrame:
 
 def _archive_parser(kept_fields: list[str], rows_per_batch: int, zipped: bool = True):
     """Build the per-partition parser of archives or, if not ``zipped``, of
-    CSV files, whose headers must name all kept fields. The function is defined here so it is
+    the lines of CSV files, whose headers must name all kept fields. The function is defined here so it is
     shipped to executors by value and needs only the standard library and
     pandas there."""
 
@@ -72,67 +93,68 @@ def _archive_parser(kept_fields: list[str], rows_per_batch: int, zipped: bool =
         import re
         import sys
         import zipfile
+        from itertools import groupby
 
         import pandas as pd
 
         csv.field_size_limit(sys.maxsize)
         names = ["kind", "archive_path", "member", "record_no", "length", *map(str, range(len(kept_fields)))]
         rows: list[tuple] = []
+        # Only LF and CR LF end a line: a lone CR is hidden from the CSV reader, as a character that no decoded text holds.
+        lone = "\ud800"
 
         def flush():
             frame = pd.DataFrame.from_records(rows, columns=names)
             rows.clear()
             return frame
 
-        for pdf in batches:
-            for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
-                members = []
-                try:
-                    if not zipped:
-                        path, _, name = path.rpartition("/")
-                        members.append((name, content))
-                    else:
+        def archived():
+            for pdf in batches:
+                for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
+                    members = []
+                    try:
                         with zipfile.ZipFile(io.BytesIO(content)) as zf:
                             for info in zf.infolist():
                                 data = zf.read(info)  # raises on a bad checksum
                                 if info.filename.lower().endswith(".csv"):
                                     members.append((info.filename, data))
-                except Exception:
-                    rows.append(("unreadable", path, None, None, length) + (None,) * len(kept_fields))
+                    except Exception:
+                        rows.append(("unreadable", path, None, None, length) + (None,) * len(kept_fields))
+                        continue
+                    for name, data in members:
+                        try:
+                            text = data.decode("utf-8-sig")
+                        except UnicodeDecodeError:
+                            text = data.decode("latin-1")  # gives every byte a character
+                        yield path, name, io.StringIO(text, newline="\n")
+
+        def unpacked():
+            lines = (row for pdf in batches for row in zip(pdf["path"], pdf["encoding"], pdf["line"]))
+            for path, own in groupby(lines, lambda row: row[0]):
+                folder, _, name = path.rpartition("/")
+                yield folder, name, (line.decode(encoding) + "\n" for _, encoding, line in own)
+
+        for path, name, lines in archived() if zipped else unpacked():
+            header = None
+            index: list[int | None] = []
+            count = 0
+            for rec in csv.reader(re.sub("\r(?!\n)", lone, line) for line in lines):
+                if not rec:
                     continue
-                for name, data in members:
-                    try:
-                        text = data.decode("utf-8-sig")
-                    except UnicodeDecodeError:
-                        text = data.decode("latin-1")  # gives every byte a character
-                    # Only LF and CR LF end a line: a lone CR is hidden from the CSV reader.
-                    lone = re.search("\r(?!\n)", text) and next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
-                    if lone:
-                        text = re.sub("\r(?!\n)", lone, text)
-                    header = None
-                    index: list[int | None] = []
-                    count = 0
-                    for rec in csv.reader(io.StringIO(text, newline="")):
-                        if not rec:
-                            continue
-                        if lone:
-                            rec = [field.replace(lone, "\r") for field in rec]
-                        if header is None:
-                            header = rec
-                            index = [header.index(f) if f in header else None for f in kept_fields]
-                            if not zipped and None in index:
-                                raise ValueError(f"{path}/{name} has no column {kept_fields[index.index(None)]}")
-                            continue
-                        count += 1
-                        values = tuple(
-                            (rec[i] or None) if i is not None and i < len(rec) else None for i in index
-                        )
-                        rows.append(("record", path, name, count, None) + values)
-                        if len(rows) >= rows_per_batch:
-                            yield flush()
-                    rows.append(("member", path, name, count, None) + (None,) * len(kept_fields))
+                if header is None:
+                    header = rec
+                    index = [header.index(f) if f in header else None for f in kept_fields]
+                    if not zipped and None in index:
+                        raise ValueError(f"{path}/{name} has no column {kept_fields[index.index(None)]}")
+                    continue
+                count += 1
+                values = tuple(
+                    (rec[i].replace(lone, "\r") or None) if i is not None and i < len(rec) else None for i in index
+                )
+                rows.append(("record", path, name, count, None) + values)
                 if len(rows) >= rows_per_batch:
                     yield flush()
+            rows.append(("member", path, name, count, None) + (None,) * len(kept_fields))
         if rows:
             yield flush()
 
@@ -143,8 +165,8 @@ def parse_archives(archives: DataFrame, zipped: bool = True) -> DataFrame:
     """Open every archive once and emit record, member and unreadable rows
     (see the module docstring). Only path, length and content are read.
 
-    If not ``zipped``, the files are CSV files: the folder stands for the
-    archive and the file for its member. A header that lacks a kept field is
+    If not ``zipped``, these are the ``csv_lines`` of a folder, parsed as they
+    arrive: the folder stands for the archive and the file for its member. A header that lacks a kept field is
     then an error that names both.
     """
     parser = _archive_parser(list(HEADER_FIELDS), ROWS_PER_BATCH, zipped)
@@ -153,7 +175,7 @@ def parse_archives(archives: DataFrame, zipped: bool = True) -> DataFrame:
         *PARSED_SCHEMA.fields[:5],
         *[T.StructField(str(i), T.StringType()) for i in range(len(FLIGHT_COLUMNS))],
     ])
-    parsed = archives.select("path", "length", "content").mapInPandas(parser, raw_schema)
+    parsed = archives.select("path", *(["length", "content"] if zipped else ["encoding", "line"])).mapInPandas(parser, raw_schema)
     return parsed.select(*[F.col(f.name) for f in raw_schema.fields[:5]], *renamed)
 
 

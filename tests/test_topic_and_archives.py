@@ -84,3 +84,23 @@ def test_unpacked_files_may_have_any_number_of_columns(spark, tmp_path):
     names = [*(f"x{i}" for i in range(300)), *HEADER_FIELDS]
     (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(["7"] * len(names)) + "\n")
     assert [r["flight_num"] for r in clean_unpacked_csvs(spark, str(tmp_path)).collect()] == ["7"]
+
+
+def test_unpacked_files_may_be_larger_than_one_value(spark, tmp_path):
+    # Invented records; the limits stand for those that a very large file meets.
+    limits = {"spark.sql.sources.binaryFile.maxLength": "100", "spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
+    record = lambda n, origin="AAA": LINE.format(1, n, "5.00", "6.00").replace("AAA", origin)
+    (tmp_path / "a b+%20.csv").write_bytes("\r\n".join(["\ufeff" + HEADER_LINE, *(record(n, '"A\n\n\u00e9"') for n in range(40))]).encode())
+    (tmp_path / "latin.csv").write_bytes("\n".join([HEADER_LINE, record(7, "A\rA"), record(8, "\u00c3\u00a9"), record(9, "\u00e9")]).encode("latin-1"))
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        got = [(r["csv_file"], r["flight_num"], r["origin"]) for r in clean_unpacked_csvs(spark, str(tmp_path), str(tmp_path / "out")).collect()]
+        members = {r["member"] for r in spark.read.parquet(str(tmp_path / "out" / "inventory")).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    large = [("a b+%20.csv", str(n), "A\n\n\u00e9") for n in range(40)]
+    assert sorted(got) == sorted([*large, ("latin.csv", "7", "A\rA"), ("latin.csv", "8", "\u00c3\u00a9"), ("latin.csv", "9", "\u00e9")])
+    assert members == {"a b+%20.csv", "latin.csv"}
