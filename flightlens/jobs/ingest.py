@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from flightlens.config import work_dir
 from flightlens.schema import FLIGHT_COLUMNS
 from flightlens.sources import archives as ar
+from flightlens.sources.files import list_folder
 from flightlens.sources.tables import ARCHIVES, read_table
 
 
@@ -24,8 +26,8 @@ class CleaningRun:
     inventory: str
 
 
-def run_cleaning(spark: SparkSession, archives: DataFrame, out_dir: str, zipped: bool = True) -> CleaningRun:
-    """The cleaning job: parse every archive (or the lines of CSV files, if not ``zipped``) once, then write the clean CSV
+def run_cleaning(spark: SparkSession, archives: DataFrame, out_dir: str, parse: Callable[[DataFrame], DataFrame] = ar.parse_archives) -> CleaningRun:
+    """The cleaning job: ``parse`` every archive (or CSV file) once, then write the clean CSV
     files and the reports of unreadable archives, member counts and clean
     file sizes.
 
@@ -40,7 +42,7 @@ def run_cleaning(spark: SparkSession, archives: DataFrame, out_dir: str, zipped:
         sizes=f"{out_dir}/clean_sizes",
         inventory=f"{out_dir}/inventory",
     )
-    ar.parse_archives(archives, zipped).write.mode("errorifexists").parquet(run.parsed)
+    parse(archives).write.mode("errorifexists").parquet(run.parsed)
     parsed = spark.read.parquet(run.parsed)
     ar.write_clean_csv(parsed, run.clean_csv)
     ar.unreadable_archives(parsed).write.mode("errorifexists").parquet(run.unreadable)
@@ -103,5 +105,5 @@ def clean_unpacked_csvs(spark: SparkSession, tables_dir: str, out_dir: str | Non
     ``tables_dir`` is that folder; files may lie in folders below it. Returns
     the kept records with csv_file, the file's path from the folder on.
     """
-    run = run_cleaning(spark, ar.csv_lines(spark, tables_dir), out_dir or work_dir(spark, "clean-csvs"), zipped=False)
+    run = run_cleaning(spark, list_folder(spark, tables_dir, ".csv"), out_dir or work_dir(spark, "clean-csvs"), ar.parse_csv_files)
     return ar.clean_rows(spark.read.parquet(run.parsed)).select(F.concat_ws("/", F.nullif("archive_path", F.lit("")), "member").alias("csv_file"), *FLIGHT_COLUMNS)

@@ -1,33 +1,40 @@
 """Raw ZIP archives of on-time CSV files, and the cleaning job over them.
 
-Archives are listed with Spark's ``binaryFile`` source (nested folders,
-``.zip`` in any case). ZIP is not splittable, so each archive is one unit of
-work: a single ``mapInPandas`` pass opens it, checks every member's checksum
-and parses each CSV member by its own header. Archives are spread over tasks
-by the file listing, so the pass scales with the number of archives.
+Archives come as a table of their contents, or as a folder of files. A table's
+archives are each opened once in one task. A folder's archives are read where
+they lie, one member in a task: the members of all archives are checked first,
+then those of the readable archives are parsed. Members are decompressed as
+they are read, so no task holds a whole one.
 
-The pass emits three kinds of rows in one schema, so every archive is
-decompressed once for all outputs:
+Parsing emits three kinds of rows in one schema:
 
 * ``record``     - one per CSV record after the header: the eleven kept
   fields as text, bound by header name, an empty field as NULL;
-* ``member``     - one per CSV member, with its record count;
+* ``member``     - one per CSV member;
 * ``unreadable`` - one per archive that is not a ZIP or has a member that
   fails to decompress or fails its checksum (skipped whole).
 
-Everything after that pass (cleaning, counting, file sizes, writing clean
-CSV files) is plain Spark.
+Everything after that (cleaning, counting, file sizes, writing clean CSV
+files) is plain Spark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import io
+import zipfile
+from codecs import getincrementaldecoder
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens.functions import csv_field
 from flightlens.operators.ranking import running_total
 from flightlens.schema import FLIGHT_COLUMNS, HEADER_FIELDS, HEADER_LINE
+from flightlens.sources.files import csv_records, list_folder, open_file, read_csv_files, row_batches, spread
 from flightlens.sources.messages import typed_flight_columns
 
 PARSED_SCHEMA = T.StructType([
@@ -38,145 +45,148 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()),
     *[T.StructField(c, T.StringType()) for c in FLIGHT_COLUMNS],
 ])
-
-# Rows handed back to Spark per pandas batch; bounds worker memory for large
-# archives.
-ROWS_PER_BATCH = 50_000
-
-
-def _below(spark: SparkSession, root: str, path: F.Column) -> F.Column:
-    """A full path from ``root`` on."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    full = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
-    return F.substr(path, F.lit(len(full.rstrip("/")) + 2))
-
-
-def list_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    """Every file below ``root``, in nested folders, whose name matches ``glob``.
-
-    Columns: path (from ``root`` on), modificationTime, length, content.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(root)
-    return files.withColumn("path", _below(spark, root, F.col("path")))
-
-
-def csv_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of every ``.csv`` file (any case) below ``root``, those of a file together and in order.
-
-    Files are read in splits and may be of any size. One with a line that is
-    not UTF-8 is Latin-1; an empty file has no lines.
-    Columns: path (from ``root`` on), encoding, line.
-    """
-    text = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]", lineSep="\n").text(root)
-    # The metadata path is a URL, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = text.select(_below(spark, root, path).alias("path"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"), "value")
-    latin = lines.where(~F.is_valid_utf8("value")).select("path", F.lit("latin-1").alias("other")).distinct()
-    named = lines.join(latin, "path", "left").repartition("path").sortWithinPartitions("path", "start", "place")
-    return named.select("path", F.coalesce("other", F.lit("utf-8")).alias("encoding"), F.col("value").cast("binary").alias("line"))
+_PARSED = pa.schema([(f.name, pa.int64() if f.dataType == T.LongType() else pa.string()) for f in PARSED_SCHEMA])
+_NOTHING = (None,) * len(FLIGHT_COLUMNS)
 
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``.zip`` file (any case) below ``root``; columns as in ``list_files``."""
-    return list_files(spark, root, "*.[zZ][iI][pP]")
-
-
-def _archive_parser(kept_fields: list[str], rows_per_batch: int, zipped: bool = True):
-    """Build the per-partition parser of archives or, if not ``zipped``, of
-    the lines of CSV files, whose headers must name all kept fields. The function is defined here so it is
-    shipped to executors by value and needs only the standard library and
-    pandas there."""
-
-    def parse(batches):
-        import csv
-        import io
-        import re
-        import sys
-        import zipfile
-        from itertools import groupby
-
-        import pandas as pd
-
-        csv.field_size_limit(sys.maxsize)
-        names = ["kind", "archive_path", "member", "record_no", "length", *map(str, range(len(kept_fields)))]
-        rows: list[tuple] = []
-        # Only LF and CR LF end a line: a lone CR is hidden from the CSV reader, as a character that no decoded text holds.
-        lone = "\ud800"
-
-        def flush():
-            frame = pd.DataFrame.from_records(rows, columns=names)
-            rows.clear()
-            return frame
-
-        def archived():
-            for pdf in batches:
-                for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
-                    members = []
-                    try:
-                        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                            for info in zf.infolist():
-                                data = zf.read(info)  # raises on a bad checksum
-                                if info.filename.lower().endswith(".csv"):
-                                    members.append((info.filename, data))
-                    except Exception:
-                        rows.append(("unreadable", path, None, None, length) + (None,) * len(kept_fields))
-                        continue
-                    for name, data in members:
-                        try:
-                            text = data.decode("utf-8-sig")
-                        except UnicodeDecodeError:
-                            text = data.decode("latin-1")  # gives every byte a character
-                        yield path, name, io.StringIO(text, newline="\n")
-
-        def unpacked():
-            lines = (row for pdf in batches for row in zip(pdf["path"], pdf["encoding"], pdf["line"]))
-            for path, own in groupby(lines, lambda row: row[0]):
-                folder, _, name = path.rpartition("/")
-                yield folder, name, (line.decode(encoding) + "\n" for _, encoding, line in own)
-
-        for path, name, lines in archived() if zipped else unpacked():
-            header = None
-            index: list[int | None] = []
-            count = 0
-            for rec in csv.reader(re.sub("\r(?!\n)", lone, line) for line in lines):
-                if not rec:
-                    continue
-                if header is None:
-                    header = rec
-                    index = [header.index(f) if f in header else None for f in kept_fields]
-                    if not zipped and None in index:
-                        raise ValueError(f"{path}/{name} has no column {kept_fields[index.index(None)]}")
-                    continue
-                count += 1
-                values = tuple(
-                    (rec[i].replace(lone, "\r") or None) if i is not None and i < len(rec) else None for i in index
-                )
-                rows.append(("record", path, name, count, None) + values)
-                if len(rows) >= rows_per_batch:
-                    yield flush()
-            rows.append(("member", path, name, count, None) + (None,) * len(kept_fields))
-        if rows:
-            yield flush()
-
-    return parse
-
-
-def parse_archives(archives: DataFrame, zipped: bool = True) -> DataFrame:
-    """Open every archive once and emit record, member and unreadable rows
-    (see the module docstring). Only path, length and content are read.
-
-    If not ``zipped``, these are the ``csv_lines`` of a folder, parsed as they
-    arrive: the folder stands for the archive and the file for its member. A header that lacks a kept field is
-    then an error that names both.
+    """Every ``.zip`` file (any case) below ``root``; columns as in ``list_folder``."""
+    return list_folder(spark, root, ".zip")
+
+
+def member_encoding(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str:
+    """Read a member to its end, which raises if it is damaged, and tell whether it is UTF-8 or else Latin-1."""
+    decoder = getincrementaldecoder("utf-8")()
+    with archive.open(member) as data:
+        while block := data.read(1 << 20):
+            try:
+                if decoder:
+                    decoder.decode(block)
+            except UnicodeDecodeError:
+                decoder = None
+    try:
+        if decoder:
+            decoder.decode(b"", final=True)
+            return "utf-8-sig"
+    except UnicodeDecodeError:
+        pass
+    return "latin-1"  # gives every byte a character
+
+
+def member_rows(archive: zipfile.ZipFile, path: str, member: zipfile.ZipInfo, encoding: str) -> Iterator[tuple]:
+    """The rows of a CSV member, its records bound by its own header; a column that it lacks is NULL."""
+    index: list[int | None] | None = None
+    count = 0
+    with archive.open(member) as data:
+        for record in csv_records(io.TextIOWrapper(data, encoding, newline="\n")):
+            if not record:
+                continue
+            if index is None:
+                index = [record.index(name) if name in record else None for name in HEADER_FIELDS]
+                continue
+            count += 1
+            yield "record", path, member.filename, count, None, *((record[i] or None) if i is not None and i < len(record) else None for i in index)
+    yield "member", path, member.filename, None, None, *_NOTHING
+
+
+def _is_csv(member: zipfile.ZipInfo) -> bool:
+    return member.filename.lower().endswith(".csv")
+
+
+def _stored_rows(archives: Iterable[tuple[str, int, bytes]]) -> Iterator[tuple]:
+    """The rows of archives given by path, length and content."""
+    for path, length, content in archives:
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            encodings = [(member, member_encoding(archive, member)) for member in archive.infolist()]
+        except Exception:
+            yield "unreadable", path, None, None, length, *_NOTHING
+            continue
+        for member, encoding in encodings:
+            if _is_csv(member):
+                yield from member_rows(archive, path, member, encoding)
+
+
+def _parse_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return row_batches(_stored_rows(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))), _PARSED)
+
+
+def _list_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each member of an archive, by its place; a file that is no archive has one without a place."""
+    for frame in frames:
+        for folder, path, length in zip(frame["folder"], frame["path"], frame["length"]):
+            try:
+                with open_file(folder, path) as file, zipfile.ZipFile(file) as archive:
+                    places = pd.array(range(len(archive.infolist())), "Int64")
+            except Exception:
+                places = pd.array([None], "Int64")
+            yield pd.DataFrame({"folder": folder, "path": path, "length": length, "place": places}, range(len(places)))
+
+
+def _check_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The encoding of each member, or none if it can't be read, and whether it is a CSV file."""
+    for frame in frames:
+        encodings, csv = [], []
+        for folder, path, place in zip(frame["folder"], frame["path"], frame["place"]):
+            encoding, is_csv = None, False
+            try:
+                with open_file(folder, path) as file, zipfile.ZipFile(file) as archive:
+                    member = archive.infolist()[int(place)]
+                    encoding, is_csv = member_encoding(archive, member), _is_csv(member)
+            except Exception:
+                pass  # counted as unreadable
+            encodings.append(encoding)
+            csv.append(is_csv)
+        yield frame.assign(encoding=encodings, csv=csv)
+
+
+def _parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if not row["readable"]:
+                yield "unreadable", row["path"], None, None, row["length"], *_NOTHING
+                continue
+            with open_file(row["folder"], row["path"]) as file, zipfile.ZipFile(file) as archive:
+                yield from member_rows(archive, row["path"], archive.infolist()[row["place"]], row["encoding"])
+
+    return row_batches(rows(), _PARSED)
+
+
+def parse_archives(archives: DataFrame) -> DataFrame:
+    """Emit the record, member and unreadable rows of archives (see the module docstring).
+
+    ``archives`` has path, length and content, or is a ``list_archives`` of a folder.
+    """
+    if "content" in archives.columns:
+        return archives.select("path", "length", "content").mapInArrow(_parse_stored, PARSED_SCHEMA)
+    total = archives.agg(F.sum("length")).first()[0] or 0
+    known = "folder string, path string, length long, place long"
+    members = spread(spread(archives, total).select("folder", "path", "length").mapInPandas(_list_members, known), total)
+    checked = members.mapInPandas(_check_members, f"{known}, encoding string, csv boolean")
+    # One row for each member of an archive, never its records.
+    of_archive = Window.partitionBy("path")
+    judged = checked.withColumn("readable", F.bool_and(F.col("encoding").isNotNull()).over(of_archive)).withColumn(
+        "first", F.row_number().over(of_archive.orderBy("place")) == 1)
+    wanted = judged.where(F.when(F.col("readable"), F.col("csv")).otherwise(F.col("first")))
+    return spread(wanted, total).mapInArrow(_parse_members, PARSED_SCHEMA)
+
+
+def parse_csv_files(files: DataFrame) -> DataFrame:
+    """The record and member rows of unpacked CSV files (a ``list_folder``), parsed in splits.
+
+    The folder of a file stands for the archive, and its name for the member. A header that
+    lacks a kept field is an error that names file and column. record_no
+    ascends within a file.
     """
-    parser = _archive_parser(list(HEADER_FIELDS), ROWS_PER_BATCH, zipped)
-    renamed = [F.col(str(i)).alias(c) for i, c in enumerate(FLIGHT_COLUMNS)]
-    raw_schema = T.StructType([
-        *PARSED_SCHEMA.fields[:5],
-        *[T.StructField(str(i), T.StringType()) for i in range(len(FLIGHT_COLUMNS))],
-    ])
-    parsed = archives.select("path", *(["length", "content"] if zipped else ["encoding", "line"])).mapInPandas(parser, raw_schema)
-    return parsed.select(*[F.col(f.name) for f in raw_schema.fields[:5]], *renamed)
+    folder, name = F.regexp_extract("path", "^(?s)(?:(.*)/)?([^/]*)$", 1), F.regexp_extract("path", "^(?s)(?:(.*)/)?([^/]*)$", 2)
+    named = [folder.alias("archive_path"), name.alias("member")]
+    nothing = F.lit(None)
+    records = read_csv_files(files, FLIGHT_COLUMNS, HEADER_FIELDS).select(
+        F.lit("record").alias("kind"), *named, (F.col("place") + 1).alias("record_no"), nothing.cast("long").alias("length"),
+        *(F.nullif(F.col(c), F.lit("")).alias(c) for c in FLIGHT_COLUMNS))
+    members = files.where("length > 0").select(
+        F.lit("member").alias("kind"), *named, nothing.cast("long").alias("record_no"), nothing.cast("long").alias("length"), *(nothing.cast("string").alias(c) for c in FLIGHT_COLUMNS))
+    return records.unionByName(members)
 
 
 def archive_rows(parsed: DataFrame) -> DataFrame:
@@ -224,7 +234,7 @@ def member_inventory(parsed: DataFrame) -> DataFrame:
     Columns: archive_path, member, data_rows, kept_rows.
     """
     return parsed.where(F.col("member").isNotNull()).groupBy("archive_path", "member").agg(
-        F.max(F.when(F.col("kind") == "member", F.col("record_no"))).alias("data_rows"),
+        F.count_if(F.col("kind") == "record").alias("data_rows"),
         F.count(F.when(is_clean(), 1)).alias("kept_rows"),
     )
 

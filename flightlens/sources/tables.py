@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, FLIGHT_TEXT_SCHEMA, STORED_SCHEMAS
+from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, STORED_SCHEMAS
+from flightlens.sources.files import list_folder, read_csv_files
 from flightlens.sources.messages import typed_flight_columns
 
 FLIGHT_RECORDS = "flight_records"
@@ -39,27 +40,17 @@ def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FLIGHT_RECORDS).select(*FLIGHT_COLUMNS)
 
 
-def read_flights_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
     """Clean flight CSV files in nested folders, fields bound by position to the fixed schema.
 
-    A quoted field may hold line breaks, so each file is one task. Where none
-    does, ``multi_line=False`` lets large files be split.
+    Every file that ends in ``.csv``, in any case, counts; a large one is parsed in several tasks.
 
     Header lines may appear anywhere (a file per source, concatenated files,
     replays). They parse as a row with NULL in every number and date and are
     dropped here; any other unparseable field becomes NULL and the queries
     drop a row only when they need that value.
     """
-    text = (
-        spark.read.schema(FLIGHT_TEXT_SCHEMA)
-        .option("mode", "PERMISSIVE")
-        .option("escape", '"')
-        .option("multiLine", str(multi_line).lower())
-        .option("recursiveFileLookup", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    text = read_csv_files(list_folder(spark, path, ".csv"), FLIGHT_COLUMNS)
     return text.where(~F.col("day_of_week").eqNullSafe("DayOfWeek")).select(
         *typed_flight_columns()
     )
