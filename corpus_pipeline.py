@@ -45,7 +45,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of all documents in sequences of 1,024; the tokenizer lies in TOKENIZER_DIR."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
 
 
 STAGES = [

@@ -5,7 +5,8 @@ of tokens, each document closed by an end token. The stream is cut into
 sequences. Cuts belong at the ends of documents or sentences: a dynamic
 program over these places finds the cuts with the least padding plus
 penalties for truncated documents, with a monotone queue over the places that
-a sequence can start from.
+a sequence can start from. Sequences whose length is a power of two need no
+padding.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +31,32 @@ from flightlens.llm.words import slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-_ENCODERS: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
+_ENCODERS: dict[str, Encoder] = {}
 
 
-def _encoder(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer, loaded once for each worker process, and which ids end a sentence."""
-    if ranks_file not in _ENCODERS:
-        with open(ranks_file, "rb") as lines:
+class Encoder:
+    """A byte-level tokenizer, from its rank file and its JSON file; ``ends`` tells which ids end a sentence."""
+
+    def __init__(self, vocabulary: str):
+        with open(f"{vocabulary}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        ends = np.zeros(max([*ranks.values(), *SPECIAL.values()]) + 1, bool)
-        ends[[rank for token, rank in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
-        _ENCODERS[ranks_file] = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL), ends
-    return _ENCODERS[ranks_file]
+        self.ends = np.zeros(max([*ranks.values(), *SPECIAL.values()]) + 1, bool)
+        self.ends[[rank for token, rank in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
+        self.fast = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.patient = tokenizers.Tokenizer.from_file(f"{vocabulary}.json")
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # it gives up on very long runs of blanks
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def _encoder(vocabulary: str) -> Encoder:
+    """The tokenizer, loaded once for each worker process."""
+    if vocabulary not in _ENCODERS:
+        _ENCODERS[vocabulary] = Encoder(vocabulary)
+    return _ENCODERS[vocabulary]
 
 
 def choose_cuts(places: list[int], penalties: list[float], size: int) -> list[int]:
@@ -48,17 +64,26 @@ def choose_cuts(places: list[int], penalties: list[float], size: int) -> list[in
 
     The last place must end a sequence. Neighbouring places, and 0 and the
     first, are at most ``size`` apart. The result has the least sum of padding
-    (``size`` minus a sequence's length) and penalties.
+    and penalties. Padding fills a sequence up to ``size``, unless its length
+    is a power of two.
     """
-    # Ending at p after a start s costs size - (p - s): so the best start has the least cost + s.
+    unpadded = [1 << k for k in range(size.bit_length())]
+    # The value of a place is the least cost up to there plus the place itself. A padded
+    # sequence costs size - length, so its end has the value of its start plus size.
     queue: deque[tuple[float, int, int]] = deque([(0.0, 0, -1)])
+    reached = {0: (0.0, -1)}
     came = []
     for k, (place, penalty) in enumerate(zip(places, penalties)):
         while place - queue[0][1] > size:
             queue.popleft()
-        least, _, start = queue[0]
+        value, start = queue[0][0] + size, queue[0][2]
+        for length in unpadded:
+            earlier = reached.get(place - length)
+            if earlier and earlier[0] + length < value:
+                value, start = earlier[0] + length, earlier[1]
+        value += penalty
         came.append(start)
-        value = least + size + penalty
+        reached[place] = value, k
         while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, place, k))
@@ -85,33 +110,34 @@ def _places(ids: np.ndarray, ends: np.ndarray, doc_ends: np.ndarray, size: int,
     return places.tolist(), cost[places].tolist()
 
 
-def pack(documents: DataFrame, ranks_file: str, size: int = 1024, end_id: int = 0,
+def pack(documents: DataFrame, vocabulary: str, size: int = 1024, end_id: int = 0,
          sentence_cost: float = 2.0, word_cost: float = 24.0) -> DataFrame:
     """Cut all documents (doc_id, text) into pieces and place them in sequences of at most ``size`` tokens.
 
     Returns one row for each piece: doc_id, start (the document's tokens
     before it), length, ids_crc32 (of its little-endian 32-bit ids),
     doc_tokens (with the end token), sequence_id and offset in the sequence.
-    ``ranks_file`` is the tokenizer's rank file, readable on every executor.
+    ``vocabulary`` is the path of the tokenizer's files without their endings
+    ``.tiktoken`` and ``.json``, readable on every executor.
     The costs are in tokens of padding: what a cut at a sentence end, or
     within a sentence, may save.
 
     A null or empty text is just its end token. Repeated rows are packed once
-    each. Sequences never span two slices of the input, so memory is bounded
+    each, and an empty table gives no pieces. Sequences never span two slices of the input, so memory is bounded
     and a repeated task gives the same rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ends = _encoder(ranks_file)
+        encoder = _encoder(vocabulary)
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = [encoder.encode_to_numpy(text or "", allowed_special="all") for text in part.column("text").to_pylist()]
+                texts = [encoder.encode(text or "") for text in part.column("text").to_pylist()]
                 end = np.array([end_id], np.uint32)
                 ids = np.concatenate([piece for text in texts for piece in (text, end)]).astype("<u4", copy=False)
                 lengths = np.array([len(text) + 1 for text in texts])
                 doc_ends = np.cumsum(lengths)
-                cuts = np.array(choose_cuts(*_places(ids, ends, doc_ends, size, sentence_cost, word_cost), size))
+                cuts = np.array(choose_cuts(*_places(ids, encoder.ends, doc_ends, size, sentence_cost, word_cost), size))
                 stops = np.union1d(cuts, doc_ends)
                 starts = np.r_[0, stops[:-1]]
                 doc = np.searchsorted(doc_ends, starts, side="right")
@@ -130,4 +156,4 @@ def pack(documents: DataFrame, ranks_file: str, size: int = 1024, end_id: int =
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document packed into sequences of 1,024 tokens; the tokenizer's folder defaults to TOKENIZER_DIR."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack(documents, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack(documents, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
