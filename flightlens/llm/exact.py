@@ -59,17 +59,18 @@ def exact_groups(documents: DataFrame, key=chunk_key) -> DataFrame:
     the doc_id that stays are all marked kept.
     """
     rows = recipes(documents, key)
-    groups = rows.groupBy(F.col("recipe").alias("same")).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Written before the join, so that Spark can deal a large group to many tasks.
+    groups = staged(rows.groupBy(F.col("recipe").alias("same")).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "copy-groups")
     return rows.join(groups, F.col("recipe") == F.col("same")).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """One row of each group of equal texts, with all its columns."""
-    kept = exact_groups(documents).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha")).distinct()
-    sha = F.sha2(normalised(documents["text"]), 256)
-    rows = documents.withColumn("kept_sha", sha).join(kept, "kept_sha").where(F.col("doc_id").eqNullSafe(F.col("kept_id")))
-    return rows.dropDuplicates(["kept_sha"]).select(documents.columns)
+    """One row of each group of equal texts, with all its columns, whatever their names."""
+    kept = exact_groups(documents).where("kept").select("doc_id", F.col("text_sha256").alias("sha")).distinct()
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.sha2(normalised(F.col("text")), 256).alias("own"))
+    found = rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("sha")))
+    return found.dropDuplicates(["sha"]).select("row.*")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,12 +42,12 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, per_domain: int = 5_0
     """Fit a multinomial naive Bayes classifier to ``labelled`` (doc_id, domain).
 
     About ``per_domain`` documents of each domain are read at most. Rows without a
-    domain are left out; with no labelled row at all this raises ValueError.
+    domain are left out; with no labelled row at all the model has no domains.
     """
     sample = labelled_sample(documents, labelled, "domain", per_domain)
     priors = {r["label"]: r["weight"] for r in sample.groupBy("label").agg(F.sum("weight").alias("weight")).collect()}
     if not priors:
-        raise ValueError("no labelled document has a domain")
+        return DomainModel([], np.zeros((0, 1 << BUCKETS_LOG2)), np.zeros(0))
     domains = sorted(priors)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,9 +85,11 @@ def domain_posteriors(documents: DataFrame, model: DomainModel, evidence: float
             for part in slices(batch, "text"):
                 words = hash_words(part.column("text"))
                 tokens, at = np.diff(words.bounds), _buckets(words.hashes)
-                summed = np.stack([np.diff(np.r_[0.0, np.cumsum(row[at])][words.bounds]) for row in model.words], 1)
+                summed = np.zeros((len(part), len(model.domains)))
+                for domain, row in enumerate(model.words):
+                    summed[:, domain] = np.diff(np.r_[0.0, np.cumsum(row[at])][words.bounds])
                 logits = model.prior + summed * np.minimum(1, evidence / np.maximum(tokens, 1))[:, None]
-                p = np.exp(logits - logits.max(1, keepdims=True))
+                p = np.exp(logits - logits.max(1, keepdims=True, initial=-np.inf))
                 p /= p.sum(1, keepdims=True)
                 offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * len(model.domains))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(tokens), pa.ListArray.from_arrays(offsets, pa.array(p.ravel()))], ["doc_id", "tokens", "posterior"])
@@ -113,6 +115,8 @@ def fit_rates(members: DataFrame, targets: list[float], total: float | None = No
     travel and no rates are stored between steps.
     """
     size = len(targets)
+    if not sum(targets):
+        return F.lit(max(1.0, least)), []
     overlap = members.select(*(F.sum(F.col("tokens") * F.col("posterior")[i] * F.col("posterior")[j]).alias(f"m{i}_{j}") for i in range(size) for j in range(size)),
                              *(F.sum(F.col("tokens") * F.col("posterior")[i]).alias(f"s{i}") for i in range(size))).first()
     values = np.array([x or 0.0 for x in overlap])
@@ -148,7 +152,8 @@ def document_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str,
 
     ``targets`` names each domain of ``labelled`` that shall remain; others
     aim at 0. ``total`` and ``least`` are those of ``fit_rates``. Texts without
-    words keep a rate too, which changes no total.
+    words keep a rate too, which changes no total. If no document of a target
+    domain is labelled, nothing is known to aim at and all rates are equal.
     """
     model = fit_domains(documents, labelled)
     members = staged(domain_posteriors(documents, model), "posteriors")
@@ -160,11 +165,13 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = 7) -> DataFrame:
     """Each row as often as its rate says: the whole part always, one more with the chance of the rest.
 
     ``rates`` has doc_id and rate; the draw is fixed by doc_id and ``seed``.
+    All columns stay, whatever their names.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("rated_id")), F.lit(1 << 30)) / (1 << 30)
-    copies = rates.groupBy(F.col("doc_id").alias("rated_id")).agg(F.max("rate").alias("rate")).select("rated_id", F.floor(F.col("rate") + draw).cast("int").alias("copies"))
-    rows = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("rated_id"))).where("copies > 0")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(documents.columns)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
+    copies = rates.groupBy("doc_id").agg(F.max("rate").alias("rate")).select("doc_id", F.floor(F.col("rate") + draw).cast("int").alias("copies"))
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    found = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))).where("copies > 0")
+    return found.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -253,12 +253,13 @@ def near_groups(documents: DataFrame, threshold: float = 0.8, tolerance: float =
     sets = staged(sketches.groupBy("key1", "key2").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.first("size").alias("size"),
                                                        F.first("signature").alias("signature"), F.first("bands").alias("bands")), "sets")
     members = sets.select("doc", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    # Counts are written before they meet what they count, so that Spark can deal a common band or a large cluster to many tasks.
+    shared = staged(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     met = members.join(shared, "band").join(sets.select("doc", "signature"), "doc")
     pairs = _blocks(met.select("band", "doc", "signature", "n"), "band", "doc", F.ceil(F.col("n") / BLOCK)).drop("n")
     clusters = connected_components(pairs.mapInArrow(_link_survivors(threshold, tolerance), "a long, b long")).withColumnRenamed("node", "doc")
     clustered = staged(sets.select("doc", "key1", "key2", "copies", "size").join(clusters, "doc"), "clusters")
-    sizes = clustered.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("n"))
+    sizes = staged(clustered.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("n")), "cluster-sizes")
     # The clustered documents grow with the table, so they are never broadcast to its texts.
     texts = known.join(clustered.join(sizes, "component").hint("merge"), F.col("doc_id") == F.col("doc")).select("component", "doc", "copies", "n", "key1", "key2", "text")
     listed = texts.mapInArrow(_shingle_sets, "component long, doc long, copies long, n long, shingles array<long>")

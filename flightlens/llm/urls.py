@@ -22,7 +22,7 @@ from flightlens.llm.words import hash_words, slices
 
 # Verdicts for a host with its subdomains and the start of a path.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
-LONGEST_WORD = 24
+LONGEST_WORD = 63  # the longest label that a host may have
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -110,7 +110,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], texts: DataFrame) -> Dat
 
     URLs are judged by kind: a host and a path whose numbers are left open. So
     a host with most of the pages costs no more than any other, and teaches no
-    more. The top-level domain is not a word.
+    more. The top-level domain is not a word. Repeated rows are judged alike, and
+    an empty table has no verdicts.
     """
     host, path = url_parts(F.col("url"))
     parted = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -127,7 +128,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], texts: DataFrame) -> Dat
     uses = said.groupBy("word").agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("blocked", "allowed")))
     blocked, allowed, distinct = (x or 0 for x in uses.agg(F.sum("blocked"), F.sum("allowed"), F.count("*")).first())
     weight = F.log((F.col("blocked") + 1) / (blocked + distinct)) - F.log((F.col("allowed") + 1) / (allowed + distinct)) if blocked and allowed else F.lit(0.0)
-    odds = said.join(uses.select("word", weight.alias("weight")), "word").groupBy("host", "kind").agg(F.sum("weight").alias("odds"))
+    # Written before they are joined again, so that Spark can deal a common word or a busy site to many tasks.
+    weights = staged(uses.select("word", weight.alias("weight")), "word-weights")
+    odds = staged(said.join(weights, "word").groupBy("host", "kind").agg(F.sum("weight").alias("odds")), "url-odds")
     judged = parted.join(odds, ["host", "kind"], "left").withColumn("odds", F.coalesce("odds", F.lit(0.0)))
     by_words = F.when(F.col("odds") > 0, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce(verdict, by_words).alias("verdict"), F.col("odds").alias("blocked_odds"))
