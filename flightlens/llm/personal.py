@@ -26,6 +26,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]+")
+# What a text with an item of any kind has in it.
+SHAPE = r"@[A-Za-z0-9-]+\.|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[\x20-]?[0-9]){13}|\+[0-9][\x20().0-9-]{8}"
 WINDOW, STRIDE, MARGIN = 64, 32, 24
 # Classes: each ASCII character that is no letter or digit, then digits, small letters, capitals and all others.
 CLASS = np.r_[np.arange(128), 128].astype(np.uint8)
@@ -232,7 +234,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     of their list and the list of all spans; an item reads kind:start:end.
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    marked = documents.where(F.col("text").rlike("[0-9@]"))
+    marked = documents.where(F.col("text").rlike("[0-9@]") & F.col("text").rlike(SHAPE))
     chosen = marked.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(4_000)
     found = find_personal(documents, fit_tagger(pattern_labels(documents.join(F.broadcast(chosen), "doc_id", "left_semi").where("text is not null"))))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
