@@ -45,12 +45,13 @@ def truncated_weight(c: str | Column = "flights") -> Column:
 
 
 def parsed_number(text: str | Column) -> Column:
-    """A decimal number parsed from text; any other text becomes NULL.
+    """A decimal number parsed from text; any other text, and a number too large for a double, becomes NULL.
 
     A cast alone would also take Java's forms, such as ``5D`` or ``Infinity``.
     """
     text = col(text)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(T.DoubleType()))
+    number = text.try_cast(T.DoubleType())
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def parsed_int(text: str | Column) -> Column:

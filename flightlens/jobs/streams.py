@@ -2,9 +2,9 @@
 
 Each job reads the topic from its earliest offset, keeps its state in a
 checkpoint below the shared work folder and runs until the topic is drained
-(``availableNow``); a production deployment starts the same queries with a
-300-second processing-time trigger instead. Jobs return what they wrote: the
-final snapshot, the landed rows or the serving table as it stands.
+(``availableNow``). Jobs return what they wrote: the final snapshot, the
+landed rows or the serving table as it stands. ``follow_topic`` keeps the
+reports running instead.
 """
 
 from __future__ import annotations
@@ -127,6 +127,26 @@ def stream_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary
 
 
+def follow_topic(spark: SparkSession, source: TopicSource, out_dir: str, reports: list[str] | None = None, trigger: dict | None = None) -> None:
+    """Keep all running reports, or those named, current from ``source`` until they are stopped.
+
+    Each has its snapshots and its checkpoint below ``out_dir``, so a new start
+    resumes. If one report fails, the others stop too and its error is raised.
+    """
+    chosen = [r for r in rr.ALL_REPORTS if reports is None or r.name in reports]
+    queries = start_all_reports(stream_flights(spark, source), out_dir, trigger, chosen)
+    try:
+        while any(query.isActive for query in queries.values()):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
+            for query in queries.values():
+                if query.exception():
+                    raise query.exception()
+    finally:
+        for query in queries.values():
+            query.stop()
+
+
 def replay_flights_to_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every stored flight row, header rows included, to a topic
     folder as one CSV-line message each, file by file with its header first; return (source_file, msg_value) as

@@ -90,44 +90,38 @@ class VersionedTable:
         return self.write(merged, version)
 
 
-class ChangeTable:
-    """A keyed table stored as its changes: of each key the newest row counts.
+class DatedTable:
+    """A keyed table whose changes lie in a folder for each date and version: of each key the newest row counts.
 
-    A version is a folder of the rows that it changed. Writing it again (a
-    retried stream batch) reads only older versions, so retries are harmless.
-    Now and then the whole table is written too, and reads start from there.
+    Readers of some dates list and read only those dates' folders. Writing a
+    version again (a retried stream batch) replaces it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
-        self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
-
-    def path(self, version: int, kind: str = "changes") -> str:
-        return f"{self.root}/kind={kind}/v={version:09d}"
-
-    def versions(self, kind: str = "changes") -> list[int]:
-        """Committed versions, ascending."""
-        return [int(name.split("=", 1)[1]) for name in committed_subfolders(self.spark, f"{self.root}/kind={kind}", "v=*")]
-
-    def put(self, rows: DataFrame, version: int) -> DataFrame:
-        """Write the changed ``rows`` as ``version`` and return them as read back."""
-        rows.select(self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
-
-    def read(self, below: int | None = None) -> DataFrame:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], date: str):
+        self.spark, self.root, self.schema, self.keys, self.date = spark, root.rstrip("/"), schema, list(keys), date
+
+    def put(self, rows: DataFrame, version: int) -> None:
+        """Add ``rows`` as the changes of ``version``, a file for each date."""
+        writer = rows.select(*self.schema.fieldNames(), F.lit(version).alias("v")).repartition(self.date).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.date, "v").parquet(self.root)
+
+    def changes(self, dates: Sequence[object] | None = None) -> DataFrame:
+        """Every row ever written, of all ``dates`` or those given, with its version v."""
+        folders = [self.root] if dates is None else [f"{self.root}/{self.date}={date}" for date in dates]
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        store = folder(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [f for f in folders if store.exists(folder(f))]
+        schema = T.StructType([*self.schema.fields, T.StructField("v", T.IntegerType())])
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*found).select(schema.fieldNames())
+
+    def read(self, dates: Sequence[object] | None = None, below: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the version ``below``."""
-        old = lambda kind: [v for v in self.versions(kind) if below is None or v < below]
-        whole = old("whole")[-1:]
-        paths = [self.path(v, "whole") for v in whole] + [self.path(v) for v in old("changes") if v > max(whole, default=-1)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("v", T.IntegerType())])).option("basePath", self.root).parquet(*paths)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("v")))
-        return rows.withColumn("age", age).where("age = 1").select(self.schema.fieldNames())
-
-    def compact(self, below: int) -> None:
-        """Write the whole table as it stood before the version ``below``, once."""
-        if below - 1 not in self.versions("whole"):
-            self.read(below).write.mode("overwrite").parquet(self.path(below - 1, "whole"))
+        rows = self.changes(dates)
+        rows = rows if below is None else rows.where(F.col("v") < below)
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.fieldNames()), "v").alias("row"))
+        return newest.select("row.*")
 
 
 def lookup_by_key(items: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,11 +7,12 @@ import io
 import zipfile
 
 import pandas as pd
+import pytest
 from rowset import rows
 from pyspark.sql import functions as F
 
 from flightlens.jobs import pipelines as jp
-from flightlens.jobs.answers import BATCH_QUESTIONS, answer_flight_files, best_connections_for_requests
+from flightlens.jobs.answers import BATCH_QUESTIONS, answer_differences, answer_flight_files, best_connections_for_requests
 from flightlens.plans import publish as pub
 from flightlens.plans import questions as q
 from flightlens.plans import reports as rep
@@ -41,7 +42,27 @@ def test_answers_from_csv_files_equal_those_from_the_table(spark, sf0001, scratc
     flights = read_flights(spark, sf0001)
     text = flights.select(*[F.col(c).cast("string").alias(c) for c in FLIGHT_COLUMNS])
     text.repartition(3).write.options(escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(f"{scratch}/csv")
-    assert rows(answer_flight_files(spark, f"{scratch}/csv")) == rows(answer_rows(flights, BATCH_QUESTIONS))
+    got = answer_flight_files(spark, f"{scratch}/csv", f"{scratch}/reports", f"{scratch}/exports")
+    assert rows(got) == rows(answer_rows({name: getattr(q, name)(flights) for name in BATCH_QUESTIONS}))
+    assert rows(read_lines(spark, f"{scratch}/reports/best_carriers")) == rows(rep.best_carriers_report(flights).select("line"))
+    routes = read_ctrl_a(spark, f"{scratch}/exports/route_delays", pub.ROUTE_ITEMS.serving_schema)
+    assert rows(routes) == rows(pub.keyed_items(q.route_mean_arrival_delay(flights), pub.ROUTE_ITEMS))
+
+
+def test_differences_between_two_tables_of_flights(spark, sf0001):
+    flights = read_flights(spark, sf0001).where("flights > 0")
+    assert answer_differences(spark, flights, flights.repartition(5)).count() == 0
+    one = flights.where("arr_delay > 0 and origin <> dest").limit(1).persist()
+    (extra,) = one.select("origin", "dest", "day_of_week").collect()
+    found = answer_differences(spark, flights, flights.unionByName(one.withColumn("arr_delay", F.lit(9999.0)).withColumn("carrier", F.lit("??"))))
+    sides = {}
+    for r in found.collect():
+        sides.setdefault((r["question"], r["answer_key"]), {})[r["side"]] = r["value"]
+    counts = {key: both for (question, key), both in sides.items() if question == "airport_flight_counts"}
+    assert set(counts) == {extra["origin"], extra["dest"]} and all(both["streamed"] - both["stored"] == 1 for both in counts.values())
+    routes = {key: both for (question, key), both in sides.items() if question == "route_mean_arrival_delay"}
+    assert set(routes) == {f"{extra['origin']}:{extra['dest']}"} and all(both["streamed"] > both["stored"] for both in routes.values())
+    assert {key for question, key in sides if question == "weekday_arrival_delays"} == {str(extra["day_of_week"])}
 
 
 def test_best_connections_for_requests(spark, sf0001):
@@ -58,13 +79,22 @@ def test_best_connections_for_requests(spark, sf0001):
 
 
 def test_publish_all_results(spark, sf0001):
-    summary = {r.output: r.rows for r in jp.publish_all_results(spark, sf0001).collect()}
-    flights = read_flights(spark, sf0001)
-    stored = read_table(spark, sf0001, "route_delay_items")
-    fresh = pub.keyed_items(q.route_mean_arrival_delay(flights), pub.ROUTE_ITEMS)
-    expected_routes = stored.join(fresh.select("col_id"), "col_id", "left_anti").count() + fresh.count()
-    assert summary["flightlens_route_delay_items"] == expected_routes
-    assert summary["flightlens_two_leg_trip_items"] == q.best_two_leg_trips(flights).count()
+    summary = {r.output: r for r in jp.publish_all_results(spark, sf0001).collect()}
+    assert_published(spark, summary, read_flights(spark, sf0001), sf0001)
+
+
+def assert_published(spark, summary, flights, tables_dir):
+    """The serving tables hold the items of an earlier run with fresh ones put by key."""
+    fresh = {pub.CARRIER_ITEMS: q.best_carriers_by_origin(flights), pub.DEST_ITEMS: q.best_destinations_by_origin(flights),
+             pub.ROUTE_ITEMS: q.route_mean_arrival_delay(flights), pub.TRIP_ITEMS: q.best_two_leg_trips(flights)}
+    for kind, answer in fresh.items():
+        want = {r["col_id"]: r[kind.columns[-1]] for r in pub.keyed_items(answer, kind).collect()}
+        if kind is not pub.TRIP_ITEMS:
+            want = {r["col_id"]: r[kind.columns[-1]] for r in read_table(spark, tables_dir, kind.name).collect()} | want
+        got = summary[f"flightlens_{kind.name}"]
+        found = {r["col_id"]: r[kind.columns[-1]] for r in spark.read.parquet(got.path).collect()}
+        assert got.rows == len(found) and set(found) == set(want)
+        assert all(value == pytest.approx(want[key], abs=1e-4) for key, value in found.items())
 
 
 def test_archive_rows_match_a_plain_reading(spark, sf001):
@@ -88,15 +118,14 @@ def test_archive_rows_match_a_plain_reading(spark, sf001):
 
 
 def test_archives_to_reports_cleans_then_answers(spark, sf0001):
-    summary = {r.output: r.rows for r in jp.archives_to_reports(spark, sf0001).collect()}
+    summary = {r.output: r for r in jp.archives_to_reports(spark, sf0001).collect()}
     parsed = ar.parse_archives(read_table(spark, sf0001, "archives"))
-    assert summary["clean_files"] == ar.member_inventory(parsed).count()
-    assert summary["unreadable_archives"] == ar.unreadable_archives(parsed).count()
-    clean = ar.clean_rows(parsed).select(
-        *[F.col(c).try_cast("double").alias(c) if c in ("dep_delay", "arr_delay", "flights") else F.col(c)
-          for c in FLIGHT_COLUMNS]
-    )
-    assert summary["busiest_airports"] == q.busiest_airports(clean).count()
+    assert rows(spark.read.parquet(summary["clean_files"].path)) == rows(ar.clean_file_sizes(parsed))
+    assert rows(spark.read.parquet(summary["unreadable_archives"].path)) == rows(ar.unreadable_archives(parsed))
+    flights = ar.archive_flights(parsed).select(*FLIGHT_COLUMNS)
+    for name, report in (("busiest_airports", rep.busiest_airports_report), ("best_carriers", rep.best_carriers_report), ("weekday_delays", rep.weekday_delays_report)):
+        assert rows(read_lines(spark, summary[name].path)) == rows(report(flights).select("line"))
+    assert_published(spark, summary, flights, sf0001)
 
 
 def test_archive_flights_are_typed_clean_records(spark, sf001):

@@ -123,14 +123,13 @@ def test_a_new_leg_writes_only_its_own_trips(spark, scratch):
     stream_trip_updates(stream_flights(spark, TopicSource(path=topic)), store, f"{scratch}/ckpt", DRAIN).awaitTermination()
     after = {r.col_id: (r.leg1_flight, r.delay) for r in store.read_items().collect()}
     assert after == {"2008-01-01:AAA:BBB:CCC": ("UA-20", 3.0), "2008-01-01:DDD:BBB:CCC": ("AA-12", 15.0), "2008-01-05:AAA:BBB:CCC": ("AA-11", 3.0)}
-    written = lambda version: [r.col_id for r in spark.read.parquet(store.trips.path(version)).collect()]
+    written = lambda version: [r.col_id for r in store.trips.changes().where(F.col("v") == version).collect()]
     assert written(1) == ["2008-01-01:AAA:BBB:CCC"]
 
     # A better second leg, then the same version once more, as after a lost batch.
     second = spark.createDataFrame([(2, "BBB", "CCC", dt.date(2008, 1, 1), "UA-52", "1400", 1.0)], LEG_SCHEMA)
     for _ in range(2):
         store.add_legs(second, 2)
-        store.compact(2)
         assert sorted(written(2)) == ["2008-01-01:AAA:BBB:CCC", "2008-01-01:DDD:BBB:CCC"]
         assert {r.col_id: r.delay for r in store.read_items().collect()} == {
             "2008-01-01:AAA:BBB:CCC": -4.0, "2008-01-01:DDD:BBB:CCC": 8.0, "2008-01-05:AAA:BBB:CCC": 3.0}
@@ -176,16 +175,21 @@ def test_preview_prints_the_leading_rows(spark, split_topic, scratch, capsys):
     assert "busiest_airports, batch 0" in out and "|airport|" in out
 
 
-def test_compacted_leg_log_gives_the_same_trips(spark, split_topic, scratch):
-    folder, parsed = split_topic
+def test_a_batch_reads_only_its_own_trip_dates(spark, split_topic, scratch):
+    _, parsed = split_topic
     store = TripStore(spark, f"{scratch}/store")
-    source = TopicSource(path=folder, files_per_batch=1)
-    query = stream_trip_updates(stream_flights(spark, source), store, f"{scratch}/ckpt", DRAIN, compact_every=2)
-    query.awaitTermination()
-    assert store.legs.versions("whole") == store.trips.versions("whole") == [1]
-    expected = keyed_items(q.best_two_leg_trips(parsed), TRIP_ITEMS)
-    assert rows(store.read_items()) == rows(expected)
+    store.seed(parsed)
     assert rows(store.legs.read()) == rows(best_legs(leg_candidates(parsed)))
+    day = dt.date(2008, 3, 4)
+    leg = spark.createDataFrame([(1, "AAA", "BBB", day, "AA-1", "0800", -99.0)], LEG_SCHEMA)
+    # A damaged file of another date does not matter to this batch.
+    other = next(f for f in Path(f"{scratch}/store/legs").glob("trip_date=*/v=0/*.parquet") if str(day) not in str(f))
+    whole = other.read_bytes()
+    other.write_bytes(b"not a table")
+    other.with_name(f".{other.name}.crc").unlink()
+    store.add_legs(leg, 1)
+    other.write_bytes(whole)
+    assert [tuple(r) for r in store.legs.read([day]).where("from_airport = 'AAA'").collect()] == [tuple(leg.first())]
 
 
 def test_landed_rows_survive_a_restart_exactly_once(spark, scratch):
