@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 
 from flightlens.llm import neighbours, personal, revisits, tagger, urls
 
@@ -104,7 +105,9 @@ def test_personal_data(spark):
     assert personal.find_personal(frame.limit(0), None).count() == 0
 
 
-def test_nearest_vectors_reach_the_recall(spark):
+@pytest.mark.parametrize("block", [neighbours.BLOCK, 40])
+def test_nearest_vectors_reach_the_recall(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "BLOCK", block)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 32))
     data = (centres[rng.integers(0, 8, 3000)] + rng.normal(size=(3000, 32)) * 0.7) * rng.uniform(0.5, 2, (3000, 1))
@@ -126,3 +129,10 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert hits / (10 * len(got)) >= 0.9
     few = neighbours.nearest(frame.where("vec_id < 4"), frame.where("vec_id = 0"), 10)
     assert few.count() == 3 and neighbours.nearest(frame.limit(0), frame, 10).count() == 0
+
+
+def test_equal_vectors_are_ranked_by_id(spark):
+    vectors = [(i, [1.0, 2.0, 0.1 * (i % 2)]) for i in range(100)]
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    got = neighbours.nearest(frame, frame.where("vec_id in (0, 1)"), 5).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2, 3, 4, 5, 3, 5, 7, 9, 11]
