@@ -91,30 +91,33 @@ class VersionedTable:
 
 
 class DatedTable:
-    """A keyed table whose changes lie in a folder for each date and version: of each key the newest row counts.
+    """A keyed table whose changes lie in a folder for each month and version, by date: of each key the newest row counts.
 
-    Readers of some dates list and read only those dates' folders. Writing a
-    version again (a retried stream batch) replaces it.
+    Readers of some dates list only the folders of their months, and the scan
+    skips the pages of other dates. Writing a version again (a retried stream
+    batch) replaces it.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], date: str):
         self.spark, self.root, self.schema, self.keys, self.date = spark, root.rstrip("/"), schema, list(keys), date
 
     def put(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows`` as the changes of ``version``, a file for each date."""
-        writer = rows.select(*self.schema.fieldNames(), F.lit(version).alias("v")).repartition(self.date).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.date, "v").parquet(self.root)
+        """Add ``rows`` as the changes of ``version``."""
+        month = F.substring(F.col(self.date).cast("string"), 1, 7).alias("month")
+        dated = rows.select(*self.schema.fieldNames(), month, F.lit(version).alias("v")).repartition("month").sortWithinPartitions("month", self.date)
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "v").parquet(self.root)
 
     def changes(self, dates: Sequence[object] | None = None) -> DataFrame:
         """Every row ever written, of all ``dates`` or those given, with its version v."""
-        folders = [self.root] if dates is None else [f"{self.root}/{self.date}={date}" for date in dates]
+        folders = [self.root] if dates is None else sorted({f"{self.root}/month={str(date)[:7]}" for date in dates})
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         store = folder(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         found = [f for f in folders if store.exists(folder(f))]
-        schema = T.StructType([*self.schema.fields, T.StructField("v", T.IntegerType())])
+        columns = T.StructType([*self.schema.fields, T.StructField("v", T.IntegerType())])
         if not found:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*found).select(schema.fieldNames())
+            return self.spark.createDataFrame([], columns)
+        rows = self.spark.read.schema(columns).option("basePath", self.root).parquet(*found).select(columns.fieldNames())
+        return rows if dates is None else rows.where(F.col(self.date).isin(list(dates)))
 
     def read(self, dates: Sequence[object] | None = None, below: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the version ``below``."""

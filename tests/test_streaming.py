@@ -182,13 +182,14 @@ def test_a_batch_reads_only_its_own_trip_dates(spark, split_topic, scratch):
     assert rows(store.legs.read()) == rows(best_legs(leg_candidates(parsed)))
     day = dt.date(2008, 3, 4)
     leg = spark.createDataFrame([(1, "AAA", "BBB", day, "AA-1", "0800", -99.0)], LEG_SCHEMA)
-    # A damaged file of another date does not matter to this batch.
-    other = next(f for f in Path(f"{scratch}/store/legs").glob("trip_date=*/v=0/*.parquet") if str(day) not in str(f))
+    # A damaged file of another month does not matter to this batch.
+    (other,) = Path(f"{scratch}/store/legs/month=2008-04/v=0").glob("*.parquet")
     whole = other.read_bytes()
     other.write_bytes(b"not a table")
     other.with_name(f".{other.name}.crc").unlink()
     store.add_legs(leg, 1)
     other.write_bytes(whole)
+    assert {r["trip_date"] for r in store.legs.read([day]).collect()} == {day}
     assert [tuple(r) for r in store.legs.read([day]).where("from_airport = 'AAA'").collect()] == [tuple(leg.first())]
 
 
