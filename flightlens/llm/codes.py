@@ -21,22 +21,22 @@ from pyspark.sql import functions as F
 from flightlens.llm.staging import staged
 
 SCALE = 1024
-STEP = 16
-ROWS = 2048
+STEP = 32
+ROWS = 1024
 
 
 class Codebook:
     """The entries for one part of the vectors, and for each the list of all by distance."""
 
     def __init__(self, entries: np.ndarray):
-        self.entries = entries
+        self.entries, self.squares = entries, (entries**2).sum(1)
         apart = ((entries[:, None] - entries) ** 2).sum(-1)
         self.lists = np.argsort(apart, axis=1, kind="stable")
         self.reach = np.take_along_axis(apart, self.lists, 1)
 
     def nearest(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest entry of each row and its squared distance; ties go to the lower index."""
-        rows, size = np.arange(len(parts)), len(self.entries)
+        rows, size, squares = np.arange(len(parts)), len(self.entries), (parts**2).sum(1)
         best, place = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
         near = ((parts - self.entries[0]) ** 2).sum(1)
         visited = np.zeros((len(parts), size), bool)
@@ -44,14 +44,12 @@ class Codebook:
         while len(rows):
             # The next entries of each row's list; twice a distance is four times its square.
             at = place[rows, None] + np.arange(STEP)
-            listed = self.lists[best[rows, None], np.minimum(at, size - 1)]
-            within = (at < size) & (self.reach[best[rows, None], np.minimum(at, size - 1)] <= 4 * near[rows, None])
-            q, k = np.nonzero(within & ~visited[rows[:, None], listed])
-            found = listed[q, k]
-            visited[rows[q], found] = True
-            gap = parts[rows[q]] - self.entries[found]
-            distance = np.full(listed.shape, np.inf)
-            distance[q, k] = np.einsum("ij,ij->i", gap, gap)
+            on_list = best[rows, None], np.minimum(at, size - 1)
+            listed = self.lists[on_list]
+            within = (at < size) & (self.reach[on_list] <= 4 * near[rows, None])
+            distance = squares[rows, None] + self.squares[listed] - 2 * np.matmul(self.entries[listed], parts[rows, :, None])[..., 0]
+            distance[~within | visited[rows[:, None], listed]] = np.inf
+            visited[rows[:, None], listed] |= within
             least = distance.min(1)
             entry = np.where(distance == least[:, None], listed, size).min(1)
             nearer = (least < near[rows]) | ((least == near[rows]) & (entry < best[rows]))
