@@ -23,7 +23,6 @@ import tiktoken
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightlens.llm.words import slices
 
