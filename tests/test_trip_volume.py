@@ -41,3 +41,33 @@ def test_exports_are_gzip_files_of_bounded_length(spark, hub_flights, scratch, m
 def test_shortest_decimal_of_whole_and_other_numbers(spark):
     found = spark.createDataFrame([(45.0,), (-3.5,), (0.0,), (-0.0,), (0.125,), (1e16,), (float("nan"),), (None,)], "c double")
     assert [r[0] for r in found.select(shortest_decimal("c")).collect()] == ["45.0", "-3.5", "0.0", "-0.0", "0.125", "10000000000000000.0", None, None]
+
+
+def sorted_rows(node) -> list[int]:
+    """How many rows each sort of an executed plan got, by the nearest count below it."""
+    name = node.getClass().getSimpleName()
+    if name.startswith("AdaptiveSparkPlan"):
+        return sorted_rows(node.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return sorted_rows(node.plan())
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    found = [n for child in children for n in sorted_rows(child)]
+    if name == "SortExec":
+        below = children[0]
+        while not below.metrics().contains("numOutputRows") and below.children().size():
+            below = below.children().apply(0)
+        if below.metrics().contains("numOutputRows"):
+            found.append(below.metrics().apply("numOutputRows").value())
+    return found
+
+
+def test_connections_do_not_sort_all_trips(spark, hub_flights, scratch):
+    hub_flights.withColumn("source_file", F.lit("a.csv")).write.parquet(f"{scratch}/flight_records.parquet")
+    wanted = [(20 * x + z, "route_delay_items", f"A{x:02d}", f"Z{z:02d}", None, None, dt.datetime(2009, 1, 1)) for x in range(20) for z in range(20)]
+    spark.createDataFrame(
+        wanted, "request_id long, item_table string, origin string, other_key string, min_delay double, max_delay double, requested_at timestamp"
+    ).write.parquet(f"{scratch}/lookup_requests.parquet")
+    found = best_connections_for_requests(spark, scratch)
+    got = found.collect()
+    assert len(got) == 400 and all(r.flight_date == dt.date(2008, 3, 1) for r in got)
+    assert max(sorted_rows(found._jdf.queryExecution().executedPlan()), default=0) < 8000  # there are 8000 trips
