@@ -71,3 +71,22 @@ def test_connections_do_not_sort_all_trips(spark, hub_flights, scratch):
     got = found.collect()
     assert len(got) == 400 and all(r.flight_date == dt.date(2008, 3, 1) for r in got)
     assert max(sorted_rows(found._jdf.queryExecution().executedPlan()), default=0) < 8000  # there are 8000 trips
+
+
+def test_trips_of_one_version_are_read_without_a_shuffle(spark, hub_flights, scratch):
+    store = TripStore(spark, f"{scratch}/store")
+    store.seed(hub_flights)
+    items = store.read_items()
+    assert "Exchange" not in items._jdf.queryExecution().executedPlan().toString()
+    assert rows(items) == rows(pub.keyed_items(q.best_two_leg_trips(hub_flights), pub.TRIP_ITEMS))
+
+
+def test_older_trips_stand_until_one_of_their_legs_changes(spark, hub_flights, scratch):
+    store = TripStore(spark, f"{scratch}/store")
+    store.seed(hub_flights)
+    better = hub_flights.where("flight_num = '3'").withColumn("arr_delay", F.lit(-9.0))
+    later = better.where("origin = 'HUB'").withColumn("arr_delay", F.lit(-20.0))
+    for version, flights in ((1, better), (2, later)):
+        store.add_legs(q.best_trip_legs(flights), version)
+    expected = q.best_two_leg_trips(hub_flights.union(better).union(later))
+    assert rows(store.read_items()) == rows(pub.keyed_items(expected, pub.TRIP_ITEMS))
