@@ -90,3 +90,19 @@ def test_older_trips_stand_until_one_of_their_legs_changes(spark, hub_flights, s
         store.add_legs(q.best_trip_legs(flights), version)
     expected = q.best_two_leg_trips(hub_flights.union(better).union(later))
     assert rows(store.read_items()) == rows(pub.keyed_items(expected, pub.TRIP_ITEMS))
+
+
+def test_refreshed_dates_replace_their_older_trips_without_a_shuffle(spark, hub_flights, scratch):
+    store = TripStore(spark, f"{scratch}/store", whole_dates=True)
+    store.seed(hub_flights)
+    better = hub_flights.where("flight_num = '3' and flight_date < '2008-04-01'").withColumn("arr_delay", F.lit(-9.0))
+    later = better.where("origin = 'HUB' and flight_date < '2008-03-10'").withColumn("arr_delay", F.lit(-20.0))
+    for version, flights in ((1, better), (2, later), (2, later)):  # the last batch is retried
+        store.add_legs(q.best_trip_legs(flights), version)
+    items = store.read_items()
+    expected = q.best_two_leg_trips(hub_flights.union(better).union(later))
+    assert rows(items) == rows(pub.keyed_items(expected, pub.TRIP_ITEMS))
+    plan = items._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    written = {r.v: r.n for r in store.trips.changes().groupBy("v").agg(F.countDistinct("flight_date").alias("n")).collect()}
+    assert written[0] == 20 and 0 < written[2] < written[1] < 20  # other dates stay
