@@ -13,6 +13,7 @@ from flightlens.functions import shortest_decimal
 from flightlens.jobs.answers import best_connections_for_requests
 from flightlens.plans import publish as pub
 from flightlens.plans import questions as q
+from flightlens.plans.solve import solve_all
 from flightlens.schema import FLIGHT_SCHEMA
 from flightlens.sources import text
 from flightlens.streaming.publish import TripStore
@@ -38,6 +39,13 @@ def test_exports_are_gzip_files_of_bounded_length(spark, hub_flights, scratch, m
     assert rows(text.read_ctrl_a(spark, f"{scratch}/trips", pub.TRIP_ITEMS.staging_schema)) == rows(items)
 
 
+def test_work_tables_of_the_answers_are_compressed_with_zstd(spark, hub_flights, scratch):
+    solve_all(spark, hub_flights, scratch)
+    for table in ("flights", "cube", "legs"):
+        files = list(Path(f"{scratch}/_stage/{table}").glob("part-*"))
+        assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
 def test_shortest_decimal_of_whole_and_other_numbers(spark):
     found = spark.createDataFrame([(45.0,), (-3.5,), (0.0,), (-0.0,), (0.125,), (1e16,), (float("nan"),), (None,)], "c double")
     assert [r[0] for r in found.select(shortest_decimal("c")).collect()] == ["45.0", "-3.5", "0.0", "-0.0", "0.125", "10000000000000000.0", None, None]
