@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from rowset import rows
 from pyspark.sql import functions as F
 
 from flightlens.functions import shortest_decimal
+from flightlens.operators.serving import VersionedTable
 from flightlens.jobs.answers import best_connections_for_requests
 from flightlens.plans import publish as pub
 from flightlens.plans import questions as q
@@ -46,6 +48,15 @@ def test_work_tables_of_the_answers_are_compressed_with_zstd(spark, hub_flights,
         assert files and all(f.name.endswith(".zstd.parquet") for f in files)
 
 
+def test_item_tables_store_keys_as_differences(spark, hub_flights, scratch):
+    items = pub.keyed_items(q.best_two_leg_trips(hub_flights), pub.TRIP_ITEMS).coalesce(1)
+    table = pub.publish_items(spark, items, pub.TRIP_ITEMS, scratch, VersionedTable(spark, f"{scratch}/serving"), 1)
+    assert rows(table) == rows(items)
+    for folder in ("staging", "serving"):
+        (file,) = Path(f"{scratch}/{folder}").rglob("part-*.parquet")
+        assert "DELTA_BYTE_ARRAY" in pq.ParquetFile(file).metadata.row_group(0).column(0).encodings
+
+
 def test_shortest_decimal_of_whole_and_other_numbers(spark):
     found = spark.createDataFrame([(45.0,), (-3.5,), (0.0,), (-0.0,), (0.125,), (1e16,), (float("nan"),), (None,)], "c double")
     assert [r[0] for r in found.select(shortest_decimal("c")).collect()] == ["45.0", "-3.5", "0.0", "-0.0", "0.125", "10000000000000000.0", None, None]
