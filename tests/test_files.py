@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 import zipfile
@@ -49,6 +50,22 @@ def test_splits_give_the_records_of_the_whole_file(spark, tmp_path, size):
             assert len({r["task"] for r in own}) > 4
 
 
+def test_gzip_files_give_the_records_of_their_text(spark, tmp_path):
+    text = made_up_csv(random.Random(5), 300)
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text[:900]) + gzip.compress(text[900:]))  # as joined files are
+    (tmp_path / "b.CSV.GZ").write_bytes(gzip.compress("é,1\n".encode("latin-1")))
+    got = read_csv_files(list_folder(spark, str(tmp_path), (".csv", ".csv.gz")), ["a", "b", "c"], split_bytes=100).orderBy("place").collect()
+    assert [(r["a"], r["b"], r["c"]) for r in got if r["path"] == "a.csv.gz"] == plain_records(text)
+    assert [(r["a"], r["b"], r["c"]) for r in got if r["path"] == "b.CSV.GZ"] == [("é", "1", None)]
+
+
+def test_flights_are_read_from_plain_and_gzip_files(spark, tmp_path):
+    text = f"{','.join(HEADER_FIELDS)}\n{RECORD}\n"
+    (tmp_path / "a.csv").write_text(text)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(text.encode() * 2))
+    assert read_flights_csv(spark, str(tmp_path)).count() == 3
+
+
 def test_a_split_knows_how_it_ends():
     assert not ends_quoted(b'a,"b"\n', False) and ends_quoted(b'a,"b\n', False) and ends_quoted(b'"a"",\n', False)
     assert ends_quoted(b"plain\n", True) and not ends_quoted(b'b",c\n', True) and ends_quoted(b'"",x\n', True)

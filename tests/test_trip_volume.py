@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -48,6 +49,21 @@ def test_work_tables_of_the_answers_are_compressed_with_zstd(spark, hub_flights,
         assert files and all(f.name.endswith(".zstd.parquet") for f in files)
 
 
+def test_answers_leave_no_shuffle_files(spark, hub_flights, scratch):
+    def shuffle_files() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = (files.apply(k).getName() for k in range(files.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    setting, before = spark.conf.get(name), shuffle_files()
+    solve_all(spark, hub_flights, scratch)
+    end = time.time() + 20
+    while (left := shuffle_files() - before) and time.time() < end:
+        time.sleep(0.5)
+    assert not left and spark.conf.get(name) == setting
+
+
 def test_item_tables_store_keys_as_differences(spark, hub_flights, scratch):
     items = pub.keyed_items(q.best_two_leg_trips(hub_flights), pub.TRIP_ITEMS).coalesce(1)
     table = pub.publish_items(spark, items, pub.TRIP_ITEMS, scratch, VersionedTable(spark, f"{scratch}/serving"), 1)
